@@ -46,3 +46,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint for iterative jobs (written to the shared checkpoint folder)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_report(spark: SparkSession, path: str, rows: list[dict]) -> DataFrame:
+    """Writes a small table of figures (metrics, parameters) as JSON lines and returns it."""
+    report = spark.createDataFrame(rows)
+    report.coalesce(1).write.mode("errorifexists").json(path)
+    return report
