@@ -141,3 +141,27 @@ w AS (SELECT CAST(floor(us / 10000000) * 10000000 AS BIGINT) - k * 10000000 AS s
 SELECT make_timestamp(s) AS window_start, make_timestamp(s + 30000000) AS window_end, word, COUNT(*) AS count
 FROM w GROUP BY ALL
 """
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines of newline-delimited text from a TCP server, stamped with their arrival time.
+
+    A socket source cannot be replayed, so counts from it are lost on a restart; use a
+    file source where that matters.
+    """
+    raw = spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
+    return raw.select(F.lit("words/socket").alias("file"), F.current_timestamp().alias("arrived"),
+                      F.col("value").alias("line"))
+
+
+def per_second_counts(lines: DataFrame, out: str, checkpoint: str, separator: str = " ",
+                      trigger: dict | None = None) -> DataFrame:
+    """Word counts per one-second arrival window, for any stream of (file, arrived, line)."""
+    return batch_window_word_count(lines, out, checkpoint, "1 second", "words", separator, trigger)
+
+
+def socket_word_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per-second word counts of a line feed. In production the feed is
+    :func:`socket_lines`; here it is the prose files of ``text_lines`` read as a stream."""
+    out, ckpt = _paths(spark, "socket_word_count", output_dir)
+    return per_second_counts(table_stream(spark, data_dir, "text_lines"), out, ckpt)
