@@ -112,3 +112,24 @@ def merchant_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
 def merchant_rules(spark: SparkSession, data_dir: str, min_support: float = 0.5,
                    min_confidence: float = 0.8) -> DataFrame:
     return patterns.association_rules(card_baskets(spark, data_dir), "items", min_support, min_confidence)
+
+
+def card_pair_scores(spark: SparkSession, data_dir: str, rank: int = 10, iterations: int = 5, reg: float = 0.01,
+                     alpha: float = 1.0, seed: int = 42) -> DataFrame:
+    """Rescores the stored (merchant, card) pairs with a fresh implicit factor model.
+
+    Each pair of ``scored_pairs`` keeps its stored score and gets the dot product of
+    the card's and the merchant's factors; a code the model has never seen scores NaN.
+    """
+    _, enc, cards, merchants = _encoded(spark, data_dir)
+    model = fit_als(enc, "card_id", "mchnt_id", "rating", rank, iterations, reg, True, alpha, seed)
+    cf = _factor_rows(model.userFactors, cards, "card_id", "card_no").withColumnRenamed("code", "card_no") \
+        .withColumnRenamed("features", "cf")
+    mf = _factor_rows(model.itemFactors, merchants, "mchnt_id", "mchnt_cd").withColumnRenamed("code", "mchnt_cd") \
+        .withColumnRenamed("features", "mf")
+    pairs = read_table(spark, data_dir, "scored_pairs")
+    j = pairs.join(mf, "mchnt_cd", "left").join(cf, "card_no", "left")
+    score = F.aggregate(F.zip_with("cf", "mf", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda s, v: s + v)
+    return j.select("mchnt_cd", "card_no", F.col("prediction").alias("stored_score"),
+                    F.when(F.col("cf").isNull() | F.col("mf").isNull(), F.lit(float("nan")))
+                    .otherwise(score.cast("float")).alias("model_score"))
