@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.workspace import cut_lineage
+from tessera.workspace import RoundKeeper, cut_lineage
 
 
 def vertex_ids(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
@@ -40,29 +40,52 @@ def triplets(edges: DataFrame, vertices: DataFrame, attrs: list[str]) -> DataFra
 
 
 def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 500, rounds_per_job: int = 4, checkpoint_every: int = 3) -> DataFrame:
     """Unnormalised PageRank: r(v) = reset + (1 - reset) * sum over u->v of r(u) / outdeg(u).
 
     Starts every vertex at ``reset`` and iterates until no rank changes by more than
-    ``tol``. Rank of vertices without out-edges is lost, as in the formula. Repeated
-    edges and self-loops count as separate edges; they are collapsed into one edge with
-    a multiplicity so the per-round join is as small as possible.
+    ``tol`` in a round. Rank of vertices without out-edges is lost, as in the formula.
+    Repeated edges and self-loops count as separate edges; they are collapsed into one
+    edge with a multiplicity so the per-round join is as small as possible.
+
+    Every vertex also gets a marked link to itself, so a single join of the link table
+    with the current ranks yields both each vertex's inflow and its previous rank: each
+    round reads the rank table once and the plan grows linearly. ``rounds_per_job``
+    rounds are chained into one Spark job and the change is checked after the last of
+    them (so up to ``rounds_per_job - 1`` extra rounds run, which only tightens the
+    result); the tables are cached and checkpointed every ``checkpoint_every`` jobs.
     """
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     outdeg = links.groupBy("src").agg(F.sum("mult").alias("outdeg"))
-    links = cut_lineage(links.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share")))
+    real = links.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"),
+                                            F.lit(False).alias("own"))
+    own = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"),
+                     F.lit(True).alias("own"))
+    links = cut_lineage(real.unionByName(own))
+
+    def one_round(ranks: DataFrame) -> DataFrame:
+        step = (links.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
+            F.sum(F.when(~F.col("own"), F.col("rank") * F.col("share"))).alias("inflow"),
+            F.max(F.when(F.col("own"), F.col("rank"))).alias("prev")))
+        return step.select(F.col("dst").alias("id"),
+                           (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("rank"), "prev")
+
+    keeper = RoundKeeper(checkpoint_every)
     ranks = cut_lineage(ids.select("id", F.lit(reset).alias("rank")))
-    for _ in range(max_iter):
-        flow = (links.join(ranks.withColumnRenamed("id", "src"), "src")
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        new = (ranks.join(flow.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("prev")))
-        new = cut_lineage(new)
+    done = 0
+    while done < max_iter:
+        cur = ranks
+        n = min(rounds_per_job, max_iter - done)
+        for i in range(n):
+            cur = one_round(cur if i == 0 else cur.select("id", "rank"))
+        done += n
+        new = keeper.start(cur)
         change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
+        keeper.keep(new)
         ranks = new.select("id", "rank")
         if change is None or change <= tol:
             return ranks
+    keeper.release()
     raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
 
 
@@ -72,7 +95,9 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source, weight: str = "weig
 
     Only vertices whose distance improved last round send messages; the loop ends when
     nothing improves. Unreachable vertices get +Infinity. Weights must be positive
-    (a negative cycle would never settle; the round cap raises).
+    (a negative cycle would never settle; the round cap raises). The distance table is
+    checkpointed every round, because the next round reads it twice (as distances and
+    as the frontier).
     """
     links = cut_lineage(edges.groupBy("src", "dst").agg(F.min(weight).cast("double").alias("w")))
     dist = cut_lineage(ids.select("id", F.when(F.col("id") == F.lit(source), 0.0)
@@ -82,12 +107,11 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source, weight: str = "weig
         offers = (frontier.withColumnRenamed("id", "src").join(links, "src")
                   .groupBy("dst").agg(F.min(F.col("distance") + F.col("w")).alias("offer"))
                   .withColumnRenamed("dst", "id"))
-        merged = dist.join(offers, "id", "left").select(
+        merged = cut_lineage(dist.join(offers, "id", "left").select(
             "id",
             F.when(F.col("offer") < F.col("distance"), F.col("offer")).otherwise(F.col("distance")).alias("distance"),
             (F.col("offer") < F.col("distance")).alias("improved"),
-        )
-        merged = cut_lineage(merged)
+        ))
         frontier = merged.where(F.col("improved")).select("id", "distance")
         dist = merged.select("id", "distance")
         if frontier.isEmpty():

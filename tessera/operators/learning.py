@@ -6,25 +6,44 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import dot_literal, sigmoid, squared_distance_literal
+from tessera.functions.vectors import squared_distance_literal
+from tessera.operators.linalg import summed_vectors
 
 
-def vector_mean(df: DataFrame, arr: Column) -> np.ndarray:
-    """Element-wise mean of an array column (JVM summariser with map-side combine)."""
-    row = df.select(array_to_vector(arr).alias("v")).agg(Summarizer.mean(F.col("v")).alias("m")).first()
-    return np.asarray(row["m"].toArray())
+def logistic_gradient(data: DataFrame, w: np.ndarray) -> np.ndarray:
+    """mean((sigmoid(w.x) - y) * x) over ``data(x array<double>, y double)``.
+
+    Each task folds its rows with NumPy; the weights travel inside the task's function,
+    so the Spark plan is the same at every step and nothing is recompiled.
+    """
+    d = len(w)
+    weights = np.asarray(w, dtype=float)
+
+    def fold(batches):
+        g = np.zeros(d + 1)
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = np.vstack(b["x"].to_numpy()).astype(float)
+            y = b["y"].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-(x @ weights)))
+            g[:d] += (p - y) @ x
+            g[d] += len(b)
+        return g
+
+    total = summed_vectors(data, fold, d + 1)
+    return total[:d] / total[d] if total[d] else np.zeros(d)
 
 
 def logistic_gradient_descent(df: DataFrame, features: str, label: str, iterations: int = 10,
                               step: float = 1.0, tol: float = 1e-3, persist: bool = True) -> tuple[np.ndarray, int]:
     """Full-batch gradient descent on the logistic loss, no intercept or regularisation.
 
-    w <- w - (step / sqrt(t)) * mean((sigmoid(w.x) - y) * x); one distributed aggregate
-    per step, with w sent as literals. Stops early like the least-squares solver.
+    w <- w - (step / sqrt(t)) * mean((sigmoid(w.x) - y) * x); one distributed pass per
+    step. Stops early like the least-squares solver.
     """
     data = df.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
     if persist:
@@ -34,8 +53,7 @@ def logistic_gradient_descent(df: DataFrame, features: str, label: str, iteratio
     steps = 0
     try:
         for t in range(1, iterations + 1):
-            p = sigmoid(dot_literal("x", w))
-            g = vector_mean(data, F.transform("x", lambda v: v * (p - F.col("y"))))
+            g = logistic_gradient(data, w)
             new = w - (step / np.sqrt(t)) * g
             steps = t
             done = np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)

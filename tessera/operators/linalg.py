@@ -37,6 +37,25 @@ class Gram:
         return (self.xtx - self.n * np.outer(mu, mu)) / (self.n - 1)
 
 
+def summed_vectors(df: DataFrame, fold, length: int) -> np.ndarray:
+    """Adds up one vector per task.
+
+    ``fold(batches)`` turns a task's Arrow batches (pandas frames of ``df``) into one
+    NumPy vector of ``length`` partial sums. The vectors are exploded by position and
+    summed by Spark, so no task holds more than one vector and only the total reaches
+    the driver.
+    """
+    def per_task(batches):
+        vec = np.asarray(fold(batches), dtype=float)
+        yield pd.DataFrame({"pos": np.arange(len(vec), dtype=np.int64), "v": vec})
+
+    schema = T.StructType([T.StructField("pos", T.LongType()), T.StructField("v", T.DoubleType())])
+    sums = df.mapInPandas(per_task, schema).groupBy("pos").agg(F.sum("v").alias("v")).toPandas()
+    out = np.zeros(length)
+    out[sums["pos"].to_numpy()] = sums["v"].to_numpy()
+    return out
+
+
 def gram_statistics(df: DataFrame, features: str, label: str | None = None, width: int | None = None) -> Gram:
     """n, sum x, X^T X, X^T y and y^T y over all rows of an ``array<double>`` column."""
     if width is None:
@@ -65,14 +84,9 @@ def gram_statistics(df: DataFrame, features: str, label: str | None = None, widt
             xtx += x.T @ x
             xty += x.T @ y
             yty += float(y @ y)
-        vec = np.concatenate([[float(n), yty], sx, xty, xtx.ravel()])
-        yield pd.DataFrame({"pos": np.arange(len(vec), dtype=np.int64), "v": vec})
+        return np.concatenate([[float(n), yty], sx, xty, xtx.ravel()])
 
-    schema = T.StructType([T.StructField("pos", T.LongType()), T.StructField("v", T.DoubleType())])
-    sums = (df.select(*cols).mapInPandas(fold, schema)
-            .groupBy("pos").agg(F.sum("v").alias("v")).orderBy("pos").toPandas())
-    vec = np.zeros(2 + 2 * d + d * d)
-    vec[sums["pos"].to_numpy()] = sums["v"].to_numpy()
+    vec = summed_vectors(df.select(*cols), fold, 2 + 2 * d + d * d)
     n = int(round(vec[0]))
     return Gram(n=n, yty=float(vec[1]), sum_x=vec[2:2 + d], xty=vec[2 + d:2 + 2 * d],
                 xtx=vec[2 + 2 * d:].reshape(d, d))

@@ -4,6 +4,7 @@ explicit factor models with a fixed-split grid search, and recommendations."""
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -174,19 +175,30 @@ def _split_ratings(spark, data_dir, pin_user=None) -> DataFrame:
     return v
 
 
-def grid_search(split: DataFrame, seed: int = 42):
+def grid_search(split: DataFrame, seed: int = 42, parallelism: int = 4):
     """Fits every grid configuration on train and scores validation (rows whose user and
     movie occur in train). Returns the result rows and the chosen model, which is the
-    lowest validation RMSE, first in (rank, reg, iterations) order on a tie."""
+    lowest validation RMSE, first in (rank, reg, iterations) order on a tie.
+
+    The fits are independent Spark jobs, submitted from ``parallelism`` threads so that
+    the cluster runs several of them at once.
+    """
     data = _model_input(split).persist()
     try:
         train = data.where(F.col("split") == "train")
         val = data.where(F.col("split") == "validation")
         test = data.where(F.col("split") == "test")
-        rows, best = [], None
-        for rank, reg, iters in itertools.product(GRID_RANKS, GRID_REGS, GRID_ITERATIONS):
+        grid = list(itertools.product(GRID_RANKS, GRID_REGS, GRID_ITERATIONS))
+
+        def fit_one(cfg):
+            rank, reg, iters = cfg
             model = fit_als(train, "user", "item", "rating", rank, iters, reg, False, 1.0, seed, cold_start="drop")
-            v = rmse_of(model.transform(val)).first()["rmse"]
+            return model, rmse_of(model.transform(val)).first()["rmse"]
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = list(pool.map(fit_one, grid))
+        rows, best = [], None
+        for (rank, reg, iters), (model, v) in zip(grid, fitted):
             rows.append([rank, reg, iters, v])
             if v is not None and (best is None or v < best[1]):
                 best = (len(rows) - 1, v, model)

@@ -53,3 +53,37 @@ def write_report(spark: SparkSession, path: str, rows: list[dict]) -> DataFrame:
     report = spark.createDataFrame(rows)
     report.coalesce(1).write.mode("errorifexists").json(path)
     return report
+
+
+class RoundKeeper:
+    """Holds the working table of an iterative job between rounds.
+
+    Each round's table is cached; every ``every`` rounds it is checkpointed reliably
+    instead, which truncates the lineage, so plans stay small and a lost executor costs
+    at most ``every`` rounds of recomputation. Call :meth:`keep` with the new table
+    *after* an action has materialised it, so the previous round can be released.
+    """
+
+    def __init__(self, every: int = 10):
+        self.every = every
+        self.round = 0
+        self._held: list[DataFrame] = []
+
+    def start(self, df: DataFrame) -> DataFrame:
+        """Prepares a new round's table (cached, or checkpointed every ``every`` rounds)."""
+        self.round += 1
+        if self.round % self.every == 0:
+            return cut_lineage(df)
+        return df.persist()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Releases the tables of earlier rounds once ``df`` is materialised."""
+        for old in self._held:
+            old.unpersist()
+        self._held = [df]
+        return df
+
+    def release(self) -> None:
+        for old in self._held:
+            old.unpersist()
+        self._held = []
