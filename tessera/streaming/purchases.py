@@ -56,13 +56,18 @@ def parse_purchases(lines: DataFrame) -> DataFrame:
 
 
 def ingest_purchases(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
-                     trigger: dict | None = None) -> DataFrame:
+                     trigger: dict | None = None, resend_horizon: str | None = None) -> DataFrame:
     """Appends valid, first-seen purchase lines to ``table`` and malformed lines to ``quarantine``.
 
     A line sent again with identical text adds nothing: within a batch the earliest
     arrival is kept, and lines already stored by earlier batches are removed with an
     anti-join on the stored text. Outputs are written per batch id, so a replayed
     batch rewrites exactly what it wrote before.
+
+    By default every stored line is checked. When resends are known to come within
+    ``resend_horizon`` (for example ``"1 day"``), only stored lines that arrived that
+    long before the batch's first line are read, which keeps the check proportional
+    to the horizon instead of the whole history.
     """
     spark = lines.sparkSession
 
@@ -73,7 +78,13 @@ def ingest_purchases(lines: DataFrame, table: str, quarantine: str, checkpoint:
             good = parsed.where(F.col("problem").isNull()).drop("problem")
             first = good.withColumn("_r", F.row_number().over(Window.partitionBy("line").orderBy("arrived"))) \
                 .where(F.col("_r") == 1).drop("_r")
-            earlier = read_epochs(spark, table, RECORD_SCHEMA).where(F.col("epoch") < epoch).select("line")
+            earlier = read_epochs(spark, table, RECORD_SCHEMA).where(F.col("epoch") < epoch)
+            if resend_horizon:
+                first_seen = good.agg(F.min("arrived")).first()[0]
+                if first_seen is not None:
+                    since = F.lit(first_seen) - F.expr(f"INTERVAL {resend_horizon}")
+                    earlier = earlier.where(F.col("arrived") >= since)
+            earlier = earlier.select("line")
             write_epoch(first.join(earlier, "line", "left_anti").select(*[c.split()[0] for c in RECORD_SCHEMA.split(",")]),
                         table, epoch)
         finally:
