@@ -11,32 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def column_stats(df: DataFrame, features: str) -> DataFrame:
+def column_stats(df: DataFrame, features: str, width: int | None = None) -> DataFrame:
     """Per dimension (1-based ``dim``): n, max, min, mean, sample variance, L1 and L2 norm.
 
     Exploding by position and grouping by ``dim`` is combined map-side, so each task
-    sends one partial row per dimension.
+    sends one partial row per dimension. With ``width`` given, every dimension gets a
+    row even when there are no rows (n = 0, the rest NULL).
     """
     x = df.select(F.posexplode(features).alias("p", "x")).select((F.col("p") + 1).cast("int").alias("dim"), "x")
-    return x.groupBy("dim").agg(
+    out = x.groupBy("dim").agg(
         F.count("x").alias("n"), F.max("x").alias("max"), F.min("x").alias("min"), F.avg("x").alias("mean"),
         F.var_samp("x").alias("variance"), F.sum(F.abs("x")).alias("l1"), F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("l2"),
     )
+    if width is None:
+        return out
+    dims = df.sparkSession.range(1, width + 1).select(F.col("id").cast("int").alias("dim"))
+    return dims.join(out, "dim", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
-def correlation_matrix(df: DataFrame, features: str, method: str = "pearson") -> DataFrame:
-    """All ordered pairs (i, j), 1-based, with their correlation; NULL where undefined."""
+def correlation_matrix(df: DataFrame, features: str, method: str = "pearson", width: int | None = None) -> DataFrame:
+    """All ordered pairs (i, j), 1-based, with their correlation; NULL where undefined
+    (a constant dimension, or fewer than two rows)."""
     spark = df.sparkSession
     data = df.select(array_to_vector(features).alias("v"))
     n = data.count()
-    width = int(df.select(F.size(features)).first()[0]) if n else 0
+    if width is None:
+        width = int(df.select(F.size(features)).first()[0]) if n else 0
+    m = np.asarray(Correlation.corr(data, "v", method).first()[0].toArray()) if n >= 2 else None
     rows = []
-    if n >= 2:
-        m = np.asarray(Correlation.corr(data, "v", method).first()[0].toArray())
-        for i in range(width):
-            for j in range(width):
-                v = float(m[i, j])
-                rows.append((i + 1, j + 1, None if math.isnan(v) else v))
+    for i in range(width):
+        for j in range(width):
+            v = float(m[i, j]) if m is not None else math.nan
+            rows.append((i + 1, j + 1, None if math.isnan(v) else v))
     return spark.createDataFrame(rows, "i int, j int, corr double")
 
 

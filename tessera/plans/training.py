@@ -45,16 +45,16 @@ def training_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- statistics
 
 def feature_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = stats.column_stats(iris_points(spark, data_dir), "features")
+    s = stats.column_stats(iris_points(spark, data_dir), "features", width=4)
     return s.select("dim", "n", "max", "min", "mean", "variance", "l1", "l2")
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.correlation_matrix(iris_points(spark, data_dir), "features", "pearson")
+    return stats.correlation_matrix(iris_points(spark, data_dir), "features", "pearson", width=4)
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.correlation_matrix(iris_points(spark, data_dir), "features", "spearman")
+    return stats.correlation_matrix(iris_points(spark, data_dir), "features", "spearman", width=4)
 
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,3 +169,13 @@ def test_logistic_descent_against_numpy(spark):
         if done:
             break
     assert np.allclose(got, w, atol=1e-10)
+
+
+def test_statistics_with_too_few_rows(spark):
+    one = _arrays(spark, [[1.0, 2.0]])
+    rows = stats.correlation_matrix(one, "features", width=2).collect()
+    assert len(rows) == 4 and all(r.corr is None for r in rows)
+    empty = spark.createDataFrame([], "features array<double>")
+    st = stats.column_stats(empty, "features", width=3).collect()
+    assert sorted((r.dim, r.n) for r in st) == [(1, 0), (2, 0), (3, 0)]
+    assert stats.column_stats(one, "features", width=2).where("dim = 1").first().variance is None
