@@ -151,3 +151,30 @@ def test_streaming_kmeans_moves_to_window_means(spark, tmp_dir):
     last = out[out.batch_start == out.batch_start.max()].sort_values("cluster")
     assert np.allclose(np.vstack(last.center), [[2.0, 1.0], [10.0, 10.0]])
     assert last.weight.tolist() == [2.0, 2.0]
+
+
+def test_parallel_scan_equals_sequential_fold(spark, tmp_dir):
+    rng = np.random.default_rng(11)
+    rows = []
+    for j in range(40):
+        for _ in range(rng.integers(1, 4)):
+            rows.append((T0 + dt.timedelta(seconds=3 * j), float(rng.normal()), rng.normal(size=100).tolist()))
+    df = spark.createDataFrame(rows, "window_start timestamp, label double, features array<double>")
+    learner = online.LinearSGD({"step_0.01": 0.01, "step_1.0": 1.0}, 100)
+    online.apply_windows(df, learner, f"{tmp_dir}/par", 0, chunk_seconds=10)
+    saved = online.MAX_MAP_VALUES
+    online.MAX_MAP_VALUES = 0
+    try:
+        online.apply_windows(df, learner, f"{tmp_dir}/seq", 0, chunk_seconds=10)
+    finally:
+        online.MAX_MAP_VALUES = saved
+
+    def load(path):
+        return {(r.batch_start, r.model): (r.mse, r.weights)
+                for r in spark.read.option("basePath", path).parquet(f"{path}/epoch=*").collect()}
+
+    par, seq = load(f"{tmp_dir}/par"), load(f"{tmp_dir}/seq")
+    assert par.keys() == seq.keys()
+    for k in seq:
+        a, b = np.array(par[k][1], dtype=float), np.array(seq[k][1], dtype=float)
+        assert np.allclose(a, b, rtol=1e-9, atol=1e-12, equal_nan=True)
