@@ -90,32 +90,51 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float =
 
 
 def shortest_paths(ids: DataFrame, edges: DataFrame, source, weight: str = "weight",
-                   max_iter: int = 10_000) -> DataFrame:
-    """Single-source weighted distances (Bellman-Ford over an active frontier).
-
-    Only vertices whose distance improved last round send messages; the loop ends when
-    nothing improves. Unreachable vertices get +Infinity. Weights must be positive
-    (a negative cycle would never settle; the round cap raises). The distance table is
-    checkpointed every round, because the next round reads it twice (as distances and
-    as the frontier).
+                   max_iter: int = 10_000, rounds_per_job: int = 4, checkpoint_every: int = 3) -> DataFrame:
+    """Single-source weighted distances (Bellman-Ford with an active set).
+
+    Only vertices whose distance improved in the previous round send offers; the loop
+    ends when a round improves nothing. Unreachable vertices get +Infinity. Weights must
+    be positive (a negative cycle would never settle; the round cap raises).
+
+    As in :func:`pagerank`, every vertex has a marked link to itself that carries its
+    current distance, so a round reads the distance table once; ``rounds_per_job``
+    rounds are chained into one Spark job (extra rounds after convergence change
+    nothing) and the table is checkpointed every ``checkpoint_every`` jobs.
     """
-    links = cut_lineage(edges.groupBy("src", "dst").agg(F.min(weight).cast("double").alias("w")))
-    dist = cut_lineage(ids.select("id", F.when(F.col("id") == F.lit(source), 0.0)
-                                  .otherwise(float("inf")).alias("distance")))
-    frontier = dist.where(F.col("distance") == 0.0)
-    for _ in range(max_iter):
-        offers = (frontier.withColumnRenamed("id", "src").join(links, "src")
-                  .groupBy("dst").agg(F.min(F.col("distance") + F.col("w")).alias("offer"))
-                  .withColumnRenamed("dst", "id"))
-        merged = cut_lineage(dist.join(offers, "id", "left").select(
-            "id",
-            F.when(F.col("offer") < F.col("distance"), F.col("offer")).otherwise(F.col("distance")).alias("distance"),
-            (F.col("offer") < F.col("distance")).alias("improved"),
-        ))
-        frontier = merged.where(F.col("improved")).select("id", "distance")
-        dist = merged.select("id", "distance")
-        if frontier.isEmpty():
-            return dist
+    real = edges.groupBy("src", "dst").agg(F.min(weight).cast("double").alias("w")).withColumn("own", F.lit(False))
+    own = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
+    links = cut_lineage(real.unionByName(own))
+
+    def one_round(state: DataFrame) -> DataFrame:
+        sent = (links.join(state.withColumnRenamed("id", "src"), "src")
+                .where(F.col("own") | F.col("improved")))
+        best = sent.groupBy("dst").agg(
+            F.max(F.when(F.col("own"), F.col("distance"))).alias("current"),
+            F.min(F.when(~F.col("own"), F.col("distance") + F.col("w"))).alias("offer"))
+        better = F.coalesce(F.col("offer") < F.col("current"), F.lit(False))
+        return best.select(F.col("dst").alias("id"),
+                           F.when(better, F.col("offer")).otherwise(F.col("current")).alias("distance"),
+                           better.alias("improved"))
+
+    keeper = RoundKeeper(checkpoint_every)
+    state = cut_lineage(ids.select(
+        "id", F.when(F.col("id") == F.lit(source), 0.0).otherwise(float("inf")).alias("distance"),
+        (F.col("id") == F.lit(source)).alias("improved")))
+    done = 0
+    while done < max_iter:
+        cur = state
+        n = min(rounds_per_job, max_iter - done)
+        for _ in range(n):
+            cur = one_round(cur)
+        done += n
+        new = keeper.start(cur)
+        settled = new.where(F.col("improved")).isEmpty()
+        keeper.keep(new)
+        state = new
+        if settled:
+            return state.select("id", "distance")
+    keeper.release()
     raise RuntimeError(f"shortest paths did not settle within {max_iter} rounds")
 
 
