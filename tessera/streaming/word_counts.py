@@ -165,3 +165,14 @@ def socket_word_count(spark: SparkSession, data_dir: str, output_dir: str | None
     :func:`socket_lines`; here it is the prose files of ``text_lines`` read as a stream."""
     out, ckpt = _paths(spark, "socket_word_count", output_dir)
     return per_second_counts(table_stream(spark, data_dir, "text_lines"), out, ckpt)
+
+SOCKET_WORD_COUNT_SQL = """
+WITH t AS (
+  SELECT epoch_us(arrived) AS us, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                                          ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM text_lines WHERE file LIKE 'words/%')
+SELECT make_timestamp(CAST(floor(us / 1000000) * 1000000 AS BIGINT)) AS window_start,
+       make_timestamp(CAST(floor(us / 1000000) * 1000000 + 1000000 AS BIGINT)) AS window_end,
+       word, COUNT(*) AS count
+FROM t GROUP BY ALL
+"""

@@ -118,3 +118,72 @@ def test_valid_ratings_fail_when_none_remain(spark, tmp_dir):
     write_table(tmp_dir, "movie_ratings", t)
     with pytest.raises(ValueError):
         movies.valid_movie_ratings(spark, tmp_dir)
+
+
+def test_explicit_model_recovers_planted_ratings(spark, tmp_dir):
+    rng = np.random.default_rng(4)
+    users, items = rng.uniform(0.5, 1.5, size=(40, 2)), rng.uniform(0.5, 1.5, size=(25, 2))
+    rows = [(u, i, float(users[u] @ items[i]), 1_700_000_000 + u * 100 + i)
+            for u in range(40) for i in range(25) if rng.random() < 0.7]
+    t = pa.table({"user_id": pa.array([r[0] for r in rows], pa.int64()),
+                  "movie_id": pa.array([r[1] for r in rows], pa.int64()),
+                  "rating": pa.array([r[2] for r in rows]), "ts": pa.array([r[3] for r in rows], pa.int64())})
+    write_table(tmp_dir, "movie_ratings", t)
+    factors = movies.movie_factor_model(spark, tmp_dir, output_dir=f"{tmp_dir}/out").collect()
+    u = {r.id: np.array(r.features) for r in factors if r.kind == "user"}
+    v = {r.id: np.array(r.features) for r in factors if r.kind == "item"}
+    err = [(u[a] @ v[b] - r) ** 2 for a, b, r, _ in rows]
+    assert math.sqrt(sum(err) / len(err)) < 0.05
+
+
+def test_implicit_model_prefers_rated_merchants(spark, sf001, tmp_dir):
+    f = card_models.card_factor_model(spark, sf001, output_dir=f"{tmp_dir}/out").collect()
+    cards_ = {r.code: np.array(r.features) for r in f if r.kind == "card"}
+    merch = {r.code: np.array(r.features) for r in f if r.kind == "merchant"}
+    names = sorted(merch)
+    m = np.array([merch[k] for k in names])
+    rated = {}
+    for r in cards.valid_ratings(spark.read.parquet(f"{sf001}/card_ratings.parquet")).collect():
+        rated.setdefault(r.card_no, set()).add(r.mchnt_cd)
+    wins = total = 0
+    for card, seen in list(rated.items())[:300]:
+        scores = m @ cards_[card]
+        inside = [scores[i] for i, k in enumerate(names) if k in seen]
+        outside = [scores[i] for i, k in enumerate(names) if k not in seen]
+        wins += sum(a > b for a in inside for b in outside)
+        total += len(inside) * len(outside)
+    assert wins / total > 0.7
+
+
+def test_itemsets_on_card_baskets_against_brute_force(spark, sf001):
+    support = 0.02
+    got = {tuple(r["items"]): r.freq for r in card_models.merchant_itemsets(spark, sf001, support).collect()}
+    baskets = {}
+    for r in spark.read.parquet(f"{sf001}/card_ratings.parquet").collect():
+        baskets.setdefault(r.card_no, set())
+        if r.mchnt_cd is not None:
+            baskets[r.card_no].add(r.mchnt_cd)
+    need = math.ceil(support * len(baskets))
+    counts = {}
+    for b in baskets.values():
+        items = sorted(b)
+        for size in (1, 2, 3):
+            for combo in itertools.combinations(items, size):
+                counts[combo] = counts.get(combo, 0) + 1
+    expected = {k: v for k, v in counts.items() if v >= need}
+    assert {k: v for k, v in got.items() if len(k) <= 3} == expected
+    rules = card_models.merchant_rules(spark, sf001, support, 0.3).collect()
+    for r in rules:
+        z = tuple(sorted(r.antecedent + [r.consequent]))
+        assert math.isclose(r.confidence, got[z] / got[tuple(r.antecedent)])
+
+
+def test_pair_scores_mark_unknown_codes(spark, odd):
+    rows = card_models.card_pair_scores(spark, odd).collect()
+    valid = cards.valid_ratings(spark.read.parquet(f"{odd}/card_ratings.parquet")).collect()
+    known_cards = {r.card_no for r in valid}
+    known_merchants = {r.mchnt_cd for r in valid}
+    for r in rows:
+        unknown = r.card_no not in known_cards or r.mchnt_cd not in known_merchants
+        assert math.isnan(r.model_score) == unknown
+    assert len(rows) == spark.read.parquet(f"{odd}/scored_pairs.parquet").count()

@@ -45,6 +45,7 @@ CASES = [
     (word_counts.file_stream_word_count, word_counts.FILE_STREAM_WORD_COUNT_SQL),
     (word_counts.running_word_count, word_counts.RUNNING_WORD_COUNT_SQL),
     (word_counts.sliding_window_word_count, word_counts.SLIDING_WINDOW_WORD_COUNT_SQL),
+    (word_counts.socket_word_count, word_counts.SOCKET_WORD_COUNT_SQL),
     (purchases.sales_amount_per_window, purchases.SALES_AMOUNT_PER_WINDOW_SQL),
     (purchases.purchase_feed_ingest, purchases.PURCHASE_FEED_INGEST_SQL),
 ]
