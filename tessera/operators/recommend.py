@@ -50,24 +50,49 @@ def top_users_per_item(user_factors: DataFrame, item_factors: Sequence[tuple[obj
                        user_key: str, n: int, item_col: str = "item") -> DataFrame:
     """For each given item, the ``n`` users with the highest predicted score.
 
-    The items' factor vectors (a bounded list, at most ``MAX_ITEMS_PER_PASS`` per pass)
-    are inlined into one projection over the user factor table, so every user is scored
-    against every item without a join, and the per-item limit is applied before the
-    shuffle. Ties order by ``user_key`` ascending. Scores are ALS's float predictions.
+    Every task multiplies its block of user factors by the items' factor matrix (a
+    bounded list, at most ``MAX_ITEMS_PER_PASS`` items per pass) with NumPy and keeps,
+    per item, its ``n`` best users plus any ties at the cut. Spark's per-item top-n
+    then merges the task winners, so only about tasks x items x n rows are shuffled.
+    Ties order by ``user_key`` ascending; scores are float predictions as ALS gives them.
     """
-    out = None
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
     items = list(item_factors)
+    key_type = user_factors.schema[user_key].dataType
+    item_type = T.LongType() if items and not isinstance(items[0][0], str) else T.StringType()
+    schema = T.StructType([T.StructField(item_col, item_type), T.StructField(user_key, key_type),
+                           T.StructField("prediction", T.FloatType())])
+    if not items:
+        return user_factors.sparkSession.createDataFrame([], schema).withColumn("rank", F.lit(0).cast("int"))
+    out = None
     for start in range(0, len(items), MAX_ITEMS_PER_PASS):
         chunk = items[start:start + MAX_ITEMS_PER_PASS]
-        scores = F.array(*[
-            F.struct(F.lit(code).alias(item_col),
-                     F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(float(x)) for x in vec]),
-                                            lambda a, b: a.cast("double") * b),
-                                 F.lit(0.0), lambda acc, v: acc + v).cast("float").alias("prediction"))
-            for code, vec in chunk
-        ])
-        exploded = user_factors.select(user_key, F.explode(scores).alias("s")).select(
-            user_key, F.col(f"s.{item_col}").alias(item_col), "s.prediction")
-        part = top_n_per_group(exploded, [item_col], [F.col("prediction").desc(), F.col(user_key).asc()], n)
+        codes = [c for c, _ in chunk]
+        matrix = np.array([np.asarray(v, dtype=np.float64) for _, v in chunk]).T
+
+        def best(batches, codes=codes, matrix=matrix):
+            keys, vecs = [], []
+            for b in batches:
+                if len(b):
+                    keys.append(b[user_key].to_numpy())
+                    vecs.append(np.vstack(b["features"].to_numpy()).astype(np.float64))
+            if not keys:
+                return
+            key = np.concatenate(keys)
+            scores = (np.vstack(vecs) @ matrix).astype(np.float32)
+            for j, code in enumerate(codes):
+                col = scores[:, j]
+                if len(col) > n:
+                    cut = np.partition(col, len(col) - n)[len(col) - n]
+                    pick = np.nonzero(col >= cut)[0]
+                else:
+                    pick = np.arange(len(col))
+                yield pd.DataFrame({item_col: [code] * len(pick), user_key: key[pick], "prediction": col[pick]})
+
+        partial = user_factors.select(user_key, "features").mapInPandas(best, schema)
+        part = top_n_per_group(partial, [item_col], [F.col("prediction").desc(), F.col(user_key).asc()], n)
         out = part if out is None else out.unionByName(part)
     return out

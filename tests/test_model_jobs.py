@@ -187,3 +187,9 @@ def test_pair_scores_mark_unknown_codes(spark, odd):
         unknown = r.card_no not in known_cards or r.mchnt_cd not in known_merchants
         assert math.isnan(r.model_score) == unknown
     assert len(rows) == spark.read.parquet(f"{odd}/scored_pairs.parquet").count()
+
+
+def test_top_users_with_no_items(spark):
+    uf = spark.createDataFrame([("c1", [1.0, 2.0])], "card_no string, features array<float>")
+    got = top_users_per_item(uf, [], "card_no", 5, item_col="mchnt_cd")
+    assert got.count() == 0 and set(got.columns) == {"mchnt_cd", "card_no", "prediction", "rank"}
