@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -84,12 +85,15 @@ def fit_kmeans(df: DataFrame, features: str, k: int, max_iter: int = 20, seed: i
 
     data = df.select(array_to_vector(features).alias("features")).persist()
     try:
-        best, best_cost = None, None
-        for r in range(restarts):
+        def fit(r):
             model = KMeans(k=k, maxIter=max_iter, seed=seed + r, tol=0.0).fit(data)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best, best_cost = model, cost
+            return model.summary.trainingCost, r, model
+
+        # Restarts are independent jobs; they run side by side, and the lowest cost wins
+        # (the earliest seed on a tie).
+        with ThreadPoolExecutor(max_workers=max(1, min(restarts, 4))) as pool:
+            fits = list(pool.map(fit, range(restarts)))
+        best = min(fits, key=lambda f: (f[0], f[1]))[2]
         centers = np.array([c for c in best.clusterCenters()])
     finally:
         data.unpersist()
