@@ -13,15 +13,33 @@ from tessera.sources.tables import read_table
 from tessera.workspace import materialize, run_dir
 
 
-def _encoded(spark, data_dir):
-    """Valid rating rows with integer card and merchant ids, plus both dictionaries."""
-    r = valid_ratings(read_table(spark, data_dir, "card_ratings"))
+def _encode(r: DataFrame):
+    """Rating rows with integer card and merchant ids, plus both dictionaries."""
     cards = id_dictionary(r, "card_no", "card_id").persist()
     merchants = id_dictionary(r, "mchnt_cd", "mchnt_id").persist()
     enc = r.join(cards, "card_no").join(merchants, "mchnt_cd")
     return r, enc, cards, merchants
 
 
+def _encoded(spark, data_dir):
+    """Valid rating rows with integer card and merchant ids, plus both dictionaries."""
+    return _encode(valid_ratings(read_table(spark, data_dir, "card_ratings")))
+
+
+def _audience(enc: DataFrame, cards: DataFrame, merchants: DataFrame, targets: DataFrame, n: int,
+              rank: int, iterations: int, reg: float, alpha: float, seed: int) -> DataFrame:
+    """Top-n cards per target merchant from an implicit model fitted on ``enc``."""
+    model = fit_als(enc, "card_id", "mchnt_id", "rating", rank, iterations, reg, True, alpha, seed)
+    known = targets.join(merchants, "mchnt_cd")
+    target_factors = (known.join(model.itemFactors.withColumnRenamed("id", "mchnt_id"), "mchnt_id")
+                      .select("mchnt_cd", "features").limit(50 * MAX_ITEMS_PER_PASS + 1).collect())
+    if len(target_factors) > 50 * MAX_ITEMS_PER_PASS:
+        raise ValueError("too many target merchants for one audience run; split the target list")
+    card_factors = model.userFactors.join(cards.withColumnRenamed("card_id", "id"), "id").select("card_no", "features")
+    return top_users_per_item(card_factors, [(r["mchnt_cd"], r["features"]) for r in target_factors],
+                              "card_no", n, item_col="mchnt_cd")
+
+
 def _factor_rows(factors: DataFrame, dictionary: DataFrame, id_col: str, code_col: str) -> DataFrame:
     return factors.join(dictionary.withColumnRenamed(id_col, "id"), "id").select(
         F.col(code_col).alias("code"), "features")
@@ -48,15 +66,8 @@ def merchant_audience(spark: SparkSession, data_dir: str, n: int = 99, rank: int
     """
     out = output_dir or run_dir(spark, "merchant_audience")
     _, enc, cards, merchants = _encoded(spark, data_dir)
-    model = fit_als(enc, "card_id", "mchnt_id", "rating", rank, iterations, reg, True, alpha, seed)
-    targets = distinct_targets(read_table(spark, data_dir, "target_merchants")).join(merchants, "mchnt_cd")
-    target_factors = (targets.join(model.itemFactors.withColumnRenamed("id", "mchnt_id"), "mchnt_id")
-                      .select("mchnt_cd", "features").limit(50 * MAX_ITEMS_PER_PASS + 1).collect())
-    if len(target_factors) > 50 * MAX_ITEMS_PER_PASS:
-        raise ValueError("too many target merchants for one audience run; split the target list")
-    card_factors = model.userFactors.join(cards.withColumnRenamed("card_id", "id"), "id").select("card_no", "features")
-    top = top_users_per_item(card_factors, [(r["mchnt_cd"], r["features"]) for r in target_factors],
-                             "card_no", n, item_col="mchnt_cd")
+    targets = distinct_targets(read_table(spark, data_dir, "target_merchants"))
+    top = _audience(enc, cards, merchants, targets, n, rank, iterations, reg, alpha, seed)
     result = materialize(top.select("mchnt_cd", "card_no", "prediction", F.col("rank").cast("int").alias("rank")),
                          f"{out}/table")
     (result.orderBy("mchnt_cd", "rank")
@@ -133,3 +144,44 @@ def card_pair_scores(spark: SparkSession, data_dir: str, rank: int = 10, iterati
     return j.select("mchnt_cd", "card_no", F.col("prediction").alias("stored_score"),
                     F.when(F.col("cf").isNull() | F.col("mf").isNull(), F.lit(float("nan")))
                     .otherwise(score.cast("float")).alias("model_score"))
+
+
+def audience_holdout_recall(spark: SparkSession, data_dir: str, n: int = 99, rank: int = 10, iterations: int = 5,
+                            reg: float = 0.01, alpha: float = 1.0, seed: int = 42) -> DataFrame:
+    """How well the audience job finds a target merchant's future customers.
+
+    Valid ratings are split 80/20 by hash. The audience (top ``n`` cards per target) is
+    built from the training part only. A holdout visitor of a target is a card that
+    rates it in the holdout part but never in training. Per target: the number of
+    holdout visitors, how many of them the model's audience contains (``model_hits``,
+    ``model_recall``), and the same for a baseline audience of the ``n`` most active
+    training cards (highest summed rating over all merchants, ties by card number).
+    """
+    r = hash_split(valid_ratings(read_table(spark, data_dir, "card_ratings")),
+                   ["card_no", "mchnt_cd", "rating"], (0.8, 0.2), ("train", "test"), seed).persist()
+    try:
+        train = r.where(F.col("split") == "train").drop("split")
+        targets = distinct_targets(read_table(spark, data_dir, "target_merchants"))
+        _, enc, cards, merchants = _encode(train)
+        model_top = _audience(enc, cards, merchants, targets, n, rank, iterations, reg, alpha, seed) \
+            .select("mchnt_cd", "card_no", F.lit(True).alias("in_model"))
+        active = (train.groupBy("card_no").agg(F.sum("rating").alias("activity"))
+                  .orderBy(F.col("activity").desc(), F.col("card_no").asc()).limit(n)
+                  .select("card_no", F.lit(True).alias("in_baseline")))
+        seen = train.select("card_no", "mchnt_cd").distinct()
+        visitors = (r.where(F.col("split") == "test").join(targets, "mchnt_cd", "left_semi")
+                    .select("mchnt_cd", "card_no").distinct().join(seen, ["card_no", "mchnt_cd"], "left_anti"))
+        scored = (visitors.join(model_top, ["mchnt_cd", "card_no"], "left")
+                  .join(F.broadcast(active), "card_no", "left"))
+        per = scored.groupBy("mchnt_cd").agg(
+            F.count(F.lit(1)).alias("holdout_visitors"),
+            F.count(F.col("in_model")).alias("model_hits"),
+            F.count(F.col("in_baseline")).alias("baseline_hits"))
+        result = per.select(
+            "mchnt_cd", "holdout_visitors", "model_hits",
+            (F.col("model_hits") / F.col("holdout_visitors")).alias("model_recall"),
+            "baseline_hits", (F.col("baseline_hits") / F.col("holdout_visitors")).alias("baseline_recall"))
+        # Written once so that the persisted split can be released safely.
+        return materialize(result, run_dir(spark, "audience_holdout_recall"))
+    finally:
+        r.unpersist()

@@ -4,6 +4,7 @@ explicit factor models with a fixed-split grid search, and recommendations."""
 from __future__ import annotations
 
 import itertools
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -61,11 +62,12 @@ FROM movie_ratings WHERE rating > 0
 def movie_ratings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings, distinct users and movies: overall and per split, in one grouping-sets pass."""
     v = valid_only(_ratings(spark, data_dir)).select("user_id", "movie_id", split_column().alias("split"))
-    v.createOrReplaceTempView("valid_split_ratings")
-    agg = spark.sql("""
+    view = f"valid_split_ratings_{uuid.uuid4().hex[:8]}"
+    v.createOrReplaceTempView(view)
+    agg = spark.sql(f"""
         SELECT COALESCE(split, 'all') AS split, COUNT(*) AS n_ratings,
                COUNT(DISTINCT user_id) AS n_users, COUNT(DISTINCT movie_id) AS n_movies
-        FROM valid_split_ratings GROUP BY GROUPING SETS ((split), ())""")
+        FROM {view} GROUP BY GROUPING SETS ((split), ())""")
     labels = spark.createDataFrame([(s,) for s in ("all",) + SPLITS], "split string")
     return labels.join(agg, "split", "left").select(
         "split", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("n_ratings", "n_users", "n_movies")])

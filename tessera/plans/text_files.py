@@ -7,6 +7,8 @@ as rows. Nothing is collected to the driver; sorted output uses range partitioni
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,7 +144,7 @@ def young_people_sql(spark: SparkSession, data_dir: str, bound: float = 25.0) ->
         F.split(F.col("line"), ",", -1).getItem(0).alias("name"),
         F.get(F.split(F.col("line"), ",", -1), 1).alias("age_text"),
     )
-    view = "people_text"
+    view = f"people_text_{uuid.uuid4().hex[:8]}"
     people.createOrReplaceTempView(view)
     number = "'^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
     return spark.sql(

@@ -193,3 +193,18 @@ def test_top_users_with_no_items(spark):
     uf = spark.createDataFrame([("c1", [1.0, 2.0])], "card_no string, features array<float>")
     got = top_users_per_item(uf, [], "card_no", 5, item_col="mchnt_cd")
     assert got.count() == 0 and set(got.columns) == {"mchnt_cd", "card_no", "prediction", "rank"}
+
+
+def test_audience_holdout_recall(spark, sf001):
+    got = {r.mchnt_cd: r for r in card_models.audience_holdout_recall(spark, sf001).collect()}
+    split = cards.random_holdout_split(spark, sf001, seed=42).collect()
+    targets = {t.mchnt_cd for t in spark.read.parquet(f"{sf001}/target_merchants.parquet").collect()}
+    train = {(r.card_no, r.mchnt_cd) for r in split if r.split == "train"}
+    visitors = {}
+    for r in split:
+        if r.split == "test" and r.mchnt_cd in targets and (r.card_no, r.mchnt_cd) not in train:
+            visitors.setdefault(r.mchnt_cd, set()).add(r.card_no)
+    assert {k: v.holdout_visitors for k, v in got.items()} == {k: len(v) for k, v in visitors.items()}
+    for r in got.values():
+        assert 0 <= r.model_hits <= min(r.holdout_visitors, 99) and 0.0 <= r.model_recall <= 1.0
+        assert 0 <= r.baseline_hits <= min(r.holdout_visitors, 99)
