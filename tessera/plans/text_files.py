@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import BLANKS, blank_tokens, parse_decimal, parse_long
+from tessera.functions.text import blank_tokens, parse_decimal, parse_long
 from tessera.operators.ranking import ordered_index
 from tessera.sources.tables import read_table, text_files
 from tessera.workspace import materialize, run_dir
