@@ -74,23 +74,28 @@ def top_users_per_item(user_factors: DataFrame, item_factors: Sequence[tuple[obj
         matrix = np.array([np.asarray(v, dtype=np.float64) for _, v in chunk]).T
 
         def best(batches, codes=codes, matrix=matrix):
-            keys, vecs = [], []
+            # Running candidates per item: the best n seen so far plus ties at the cut.
+            # Each Arrow batch is scored on its own, so memory stays at one batch of
+            # scores plus n candidates per item.
+            keep_keys = [None] * len(codes)
+            keep_scores = [None] * len(codes)
             for b in batches:
-                if len(b):
-                    keys.append(b[user_key].to_numpy())
-                    vecs.append(np.vstack(b["features"].to_numpy()).astype(np.float64))
-            if not keys:
-                return
-            key = np.concatenate(keys)
-            scores = (np.vstack(vecs) @ matrix).astype(np.float32)
+                if len(b) == 0:
+                    continue
+                key = b[user_key].to_numpy()
+                scores = (np.vstack(b["features"].to_numpy()).astype(np.float64) @ matrix).astype(np.float32)
+                for j in range(len(codes)):
+                    k = key if keep_keys[j] is None else np.concatenate([keep_keys[j], key])
+                    sc = scores[:, j] if keep_scores[j] is None else np.concatenate([keep_scores[j], scores[:, j]])
+                    if len(sc) > n:
+                        cut = np.partition(sc, len(sc) - n)[len(sc) - n]
+                        pick = sc >= cut
+                        k, sc = k[pick], sc[pick]
+                    keep_keys[j], keep_scores[j] = k, sc
             for j, code in enumerate(codes):
-                col = scores[:, j]
-                if len(col) > n:
-                    cut = np.partition(col, len(col) - n)[len(col) - n]
-                    pick = np.nonzero(col >= cut)[0]
-                else:
-                    pick = np.arange(len(col))
-                yield pd.DataFrame({item_col: [code] * len(pick), user_key: key[pick], "prediction": col[pick]})
+                if keep_keys[j] is not None:
+                    yield pd.DataFrame({item_col: [code] * len(keep_keys[j]), user_key: keep_keys[j],
+                                        "prediction": keep_scores[j]})
 
         partial = user_factors.select(user_key, "features").mapInPandas(best, schema)
         part = top_n_per_group(partial, [item_col], [F.col("prediction").desc(), F.col(user_key).asc()], n)

@@ -118,9 +118,11 @@ def test_online_linear_model_matches_numpy_and_replays_safely(spark, tmp_dir):
         return training_topic(_stream(spark, feed, schema), "linear")
 
     learner = online.LinearSGD({"m": 0.01}, 100)
-    store = online.train_online(points(), learner, base, "5 seconds", chunk_seconds=20, predictions=True)
+    store = online.train_online(points(), learner, base, "5 seconds", max_rows_per_chunk=5, predictions=True,
+                                unit_seconds=20)
     _forget_last_commit(f"{base}/checkpoint")
-    store = online.train_online(points(), learner, base, "5 seconds", chunk_seconds=20, predictions=True)
+    store = online.train_online(points(), learner, base, "5 seconds", max_rows_per_chunk=5, predictions=True,
+                                unit_seconds=20)
     got = {r.batch_start: np.array(r.weights) for r in store.collect()}
 
     w = np.zeros(100)
@@ -161,11 +163,11 @@ def test_parallel_scan_equals_sequential_fold(spark, tmp_dir):
             rows.append((T0 + dt.timedelta(seconds=3 * j), float(rng.normal()), rng.normal(size=100).tolist()))
     df = spark.createDataFrame(rows, "window_start timestamp, label double, features array<double>")
     learner = online.LinearSGD({"step_0.01": 0.01, "step_1.0": 1.0}, 100)
-    online.apply_windows(df, learner, f"{tmp_dir}/par", 0, chunk_seconds=10)
+    online.apply_windows(df, learner, f"{tmp_dir}/par", 0, max_rows_per_chunk=8, unit_seconds=10)
     saved = online.MAX_MAP_VALUES
     online.MAX_MAP_VALUES = 0
     try:
-        online.apply_windows(df, learner, f"{tmp_dir}/seq", 0, chunk_seconds=10)
+        online.apply_windows(df, learner, f"{tmp_dir}/seq", 0, max_rows_per_chunk=8, unit_seconds=10)
     finally:
         online.MAX_MAP_VALUES = saved
 
@@ -178,3 +180,21 @@ def test_parallel_scan_equals_sequential_fold(spark, tmp_dir):
     for k in seq:
         a, b = np.array(par[k][1], dtype=float), np.array(seq[k][1], dtype=float)
         assert np.allclose(a, b, rtol=1e-9, atol=1e-12, equal_nan=True)
+
+
+def test_chunks_are_bounded_and_never_split_a_window(spark):
+    rows = [(T0 + dt.timedelta(seconds=5 * (i // 3)), 0.0, [0.0]) for i in range(90)]
+    rows += [(T0 + dt.timedelta(seconds=900), 0.0, [0.0])] * 20  # one unit larger than the cap
+    df = spark.createDataFrame(rows, "window_start timestamp, label double, features array<double>")
+    chunked_df, chunk_ids = online._chunked(df, unit_seconds=10, max_rows=12)
+    chunked = chunked_df.collect()
+    assert chunk_ids == sorted({r.chunk for r in chunked})
+    per_window = {}
+    for r in chunked:
+        per_window.setdefault(r.window_start, set()).add(r.chunk)
+    assert all(len(c) == 1 for c in per_window.values())
+    sizes = {}
+    for r in chunked:
+        sizes[r.chunk] = sizes.get(r.chunk, 0) + 1
+    assert len(chunked) == 110 and max(sizes.values()) == 20
+    assert sorted(v for v in sizes.values() if v != 20) and all(v <= 12 for v in sizes.values() if v != 20)
