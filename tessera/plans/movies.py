@@ -177,7 +177,7 @@ def _split_ratings(spark, data_dir, pin_user=None) -> DataFrame:
     return v
 
 
-def grid_search(split: DataFrame, seed: int = 42, parallelism: int = 4):
+def grid_search(split: DataFrame, seed: int = 42, parallelism: int = 8):
     """Fits every grid configuration on train and scores validation (rows whose user and
     movie occur in train). Returns the result rows and the chosen model, which is the
     lowest validation RMSE, first in (rank, reg, iterations) order on a tie.
