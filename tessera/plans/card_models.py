@@ -13,10 +13,15 @@ from tessera.sources.tables import read_table
 from tessera.workspace import materialize, run_dir
 
 
+# Most target merchants scored in one audience run (their factors are sent to every task).
+MAX_TARGETS = 50 * MAX_ITEMS_PER_PASS
+
+
 def _encode(r: DataFrame):
-    """Rating rows with integer card and merchant ids, plus both dictionaries."""
-    cards = id_dictionary(r, "card_no", "card_id").persist()
-    merchants = id_dictionary(r, "mchnt_cd", "mchnt_id").persist()
+    """Rating rows with integer card and merchant ids, plus both dictionaries (each
+    already written once by the distributed numbering, so it is not cached again)."""
+    cards = id_dictionary(r, "card_no", "card_id")
+    merchants = id_dictionary(r, "mchnt_cd", "mchnt_id")
     enc = r.join(cards, "card_no").join(merchants, "mchnt_cd")
     return r, enc, cards, merchants
 
@@ -32,8 +37,8 @@ def _audience(enc: DataFrame, cards: DataFrame, merchants: DataFrame, targets: D
     model = fit_als(enc, "card_id", "mchnt_id", "rating", rank, iterations, reg, True, alpha, seed)
     known = targets.join(merchants, "mchnt_cd")
     target_factors = (known.join(model.itemFactors.withColumnRenamed("id", "mchnt_id"), "mchnt_id")
-                      .select("mchnt_cd", "features").limit(50 * MAX_ITEMS_PER_PASS + 1).collect())
-    if len(target_factors) > 50 * MAX_ITEMS_PER_PASS:
+                      .select("mchnt_cd", "features").limit(MAX_TARGETS + 1).collect())
+    if len(target_factors) > MAX_TARGETS:
         raise ValueError("too many target merchants for one audience run; split the target list")
     card_factors = model.userFactors.join(cards.withColumnRenamed("card_id", "id"), "id").select("card_no", "features")
     return top_users_per_item(card_factors, [(r["mchnt_cd"], r["features"]) for r in target_factors],
