@@ -185,6 +185,16 @@ def teen_people_json(spark: SparkSession, data_dir: str, low: int = 13, high: in
             .where(F.col("age").between(low, high)))
 
 
+TEEN_PEOPLE_JSON_SQL = """
+SELECT file, line_no, json_extract_string(line, '$.name') AS name,
+       CAST(json_extract(line, '$.age') AS BIGINT) AS age
+FROM text_lines
+WHERE file LIKE 'json/%' AND json_valid(line) AND json_type(line) = 'OBJECT'
+  AND json_type(line, '$.age') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+  AND CAST(json_extract(line, '$.age') AS BIGINT) BETWEEN 13 AND 19
+"""
+
+
 def nested_json_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, city and state of people whose ``address`` is a JSON object."""
     p = json_people(spark, data_dir)
@@ -197,6 +207,14 @@ def nested_json_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NESTED_JSON_CITIES_SQL = """
+SELECT file, line_no, json_extract_string(line, '$.name') AS name,
+       json_extract_string(line, '$.address.city') AS city, json_extract_string(line, '$.address.state') AS state
+FROM text_lines
+WHERE file LIKE 'json/%' AND json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line, '$.address') = 'OBJECT'
+"""
+
+
 # ---------------------------------------------------------------- records
 
 def distinct_day_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ CASES = [
     (text_files.median_amount, text_files.MEDIAN_AMOUNT_SQL),
     (text_files.xor_odd_value, text_files.XOR_ODD_VALUE_SQL),
     (text_files.young_people_sql, text_files.YOUNG_PEOPLE_SQL),
+    (text_files.teen_people_json, text_files.TEEN_PEOPLE_JSON_SQL),
+    (text_files.nested_json_cities, text_files.NESTED_JSON_CITIES_SQL),
     (text_files.distinct_day_tags, text_files.DISTINCT_DAY_TAGS_SQL),
     (text_files.grandparent_pairs, text_files.GRANDPARENT_PAIRS_SQL),
     (text_files.city_code_table, text_files.CITY_CODE_TABLE_SQL),
