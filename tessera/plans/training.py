@@ -159,3 +159,81 @@ def truncated_svd(spark: SparkSession, data_dir: str, k: int = 5, output_dir: st
     keyed.select("arrived", "line", u.alias("u")).write.parquet(f"{out}/u")
     rows = [(i + 1, float(sigma[i]), [float(x) for x in v[:, i]]) for i in range(len(sigma))]
     return spark.createDataFrame(rows, "index int, sigma double, v array<double>")
+
+
+# ---------------------------------------------------------------- SQL statements of the exact results
+
+_NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_ALL_NUMBERS = f"list_bool_and(list_transform(f, lambda v: regexp_full_match(trim(v), {_NUMBER})))"
+
+# Valid iris rows of the feed: four features then the label, every field a plain number.
+_IRIS_CTE = f"""
+iris AS (
+  SELECT row_number() OVER () AS id, arrived, list_transform(f[1:4], lambda v: CAST(trim(v) AS DOUBLE)) AS x
+  FROM (SELECT arrived, string_split(line, ',') AS f FROM training_events WHERE topic = 'iris' AND line <> '')
+  WHERE len(f) = 5 AND {_ALL_NUMBERS})
+"""
+
+FEATURE_COLUMN_STATS_SQL = f"""
+WITH {_IRIS_CTE},
+e AS (SELECT d.i AS dim, x[d.i] AS v FROM iris, range(1, 5) AS d(i))
+SELECT CAST(dim AS INTEGER) AS dim, COUNT(v) AS n, MAX(v) AS max, MIN(v) AS min, AVG(v) AS mean,
+       VAR_SAMP(v) AS variance, SUM(ABS(v)) AS l1, SQRT(SUM(v * v)) AS l2
+FROM e GROUP BY dim
+"""
+
+PEARSON_MATRIX_SQL = f"""
+WITH {_IRIS_CTE}
+SELECT CAST(a.i AS INTEGER) AS i, CAST(b.j AS INTEGER) AS j,
+       CASE WHEN stddev_samp(x[a.i]) = 0 OR stddev_samp(x[b.j]) = 0 THEN NULL ELSE corr(x[a.i], x[b.j]) END AS corr
+FROM iris, range(1, 5) AS a(i), range(1, 5) AS b(j) GROUP BY a.i, b.j
+"""
+
+SPEARMAN_MATRIX_SQL = f"""
+WITH {_IRIS_CTE},
+e AS (SELECT id, d.i AS dim, x[d.i] AS v FROM iris, range(1, 5) AS d(i)),
+r AS (SELECT id, dim, rank() OVER (PARTITION BY dim ORDER BY v) + (COUNT(*) OVER (PARTITION BY dim, v) - 1) / 2.0 AS rk
+      FROM e)
+SELECT CAST(a.dim AS INTEGER) AS i, CAST(b.dim AS INTEGER) AS j,
+       CASE WHEN stddev_samp(a.rk) = 0 OR stddev_samp(b.rk) = 0 THEN NULL ELSE corr(a.rk, b.rk) END AS corr
+FROM r a JOIN r b ON a.id = b.id GROUP BY a.dim, b.dim
+"""
+
+PAIR_CORRELATION_SQL = f"""
+WITH {_IRIS_CTE}
+SELECT COUNT(*) AS n, CASE WHEN stddev_samp(x[1]) = 0 OR stddev_samp(x[2]) = 0 THEN NULL
+                           ELSE covar_samp(x[1], x[2]) / (stddev_samp(x[1]) * stddev_samp(x[2])) END AS corr
+FROM iris
+"""
+
+
+def _distance_sql(center) -> str:
+    return " + ".join(f"(x[{i + 1}] - ({float(c)!r})) * (x[{i + 1}] - ({float(c)!r}))" for i, c in enumerate(center))
+
+
+_D = [f"({_distance_sql(c)})" for c in DEFAULT_IRIS_CENTERS]
+
+NEAREST_CENTER_ASSIGNMENT_SQL = f"""
+WITH {_IRIS_CTE}, d AS (SELECT arrived, x, {_D[0]} AS d0, {_D[1]} AS d1, {_D[2]} AS d2 FROM iris)
+SELECT arrived, x AS features,
+       CASE WHEN d0 <= d1 AND d0 <= d2 THEN 0 WHEN d1 <= d2 THEN 1 ELSE 2 END AS cluster, least(d0, d1, d2) AS distance2
+FROM d
+"""
+
+KMEANS_COST_SQL = f"""
+WITH {_IRIS_CTE}
+SELECT COUNT(*) AS n_points, SUM(least({_D[0]}, {_D[1]}, {_D[2]})) AS cost FROM iris
+"""
+
+TRAINING_FEED_PARSE_SQL = f"""
+WITH tab AS (
+  SELECT arrived, topic, string_split(line, chr(9)) AS parts FROM training_events
+  WHERE topic IN ('linear', 'logistic') AND line <> ''),
+lab AS (SELECT arrived, topic, parts[1] AS y, string_split(parts[2], ',') AS f FROM tab WHERE len(parts) = 2),
+iris AS (SELECT arrived, string_split(line, ',') AS f FROM training_events WHERE topic = 'iris' AND line <> '')
+SELECT arrived, topic, CAST(trim(y) AS DOUBLE) AS label, list_transform(f, lambda v: CAST(trim(v) AS DOUBLE)) AS features
+FROM lab WHERE regexp_full_match(trim(y), {_NUMBER}) AND len(f) = 100 AND {_ALL_NUMBERS}
+UNION ALL
+SELECT arrived, 'iris', CAST(trim(f[5]) AS DOUBLE), list_transform(f[1:4], lambda v: CAST(trim(v) AS DOUBLE))
+FROM iris WHERE len(f) = 5 AND {_ALL_NUMBERS}
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import cards, follow_graph, movies, text_files
+from tessera.plans import cards, follow_graph, movies, text_files, training
 from tessera.streaming import purchases, word_counts
 from tests.oracle import assert_matches, duck
 
@@ -37,6 +37,13 @@ CASES = [
     (follow_graph.adult_subgraph, follow_graph.ADULT_SUBGRAPH_SQL),
     (follow_graph.oldest_follower, follow_graph.OLDEST_FOLLOWER_SQL),
     (follow_graph.grandparent_follows, follow_graph.GRANDPARENT_FOLLOWS_SQL),
+    (training.training_feed_parse, training.TRAINING_FEED_PARSE_SQL),
+    (training.feature_column_stats, training.FEATURE_COLUMN_STATS_SQL),
+    (training.pearson_matrix, training.PEARSON_MATRIX_SQL),
+    (training.spearman_matrix, training.SPEARMAN_MATRIX_SQL),
+    (training.pair_correlation, training.PAIR_CORRELATION_SQL),
+    (training.nearest_center_assignment, training.NEAREST_CENTER_ASSIGNMENT_SQL),
+    (training.kmeans_cost, training.KMEANS_COST_SQL),
     (movies.valid_movie_ratings, movies.VALID_MOVIE_RATINGS_SQL),
     (movies.ratings_split_by_modulo, movies.RATINGS_SPLIT_BY_MODULO_SQL),
     (movies.movie_ratings_summary, movies.MOVIE_RATINGS_SUMMARY_SQL),
