@@ -72,6 +72,16 @@ def card_ratings_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.parquet(f"{out}/outcome=clean").select("card_no", "mchnt_cd", "rating")
 
 
+CARD_RATINGS_LOAD_SQL = """
+WITH t AS (
+  SELECT regexp_replace(card_no, '^\\s+|\\s+$', '', 'g') AS card, regexp_replace(mchnt_cd, '^\\s+|\\s+$', '', 'g') AS merchant,
+         rating FROM card_ratings)
+SELECT card AS card_no, merchant AS mchnt_cd, rating FROM t
+WHERE card IS NOT NULL AND merchant IS NOT NULL AND card <> '' AND merchant <> ''
+  AND regexp_full_match(card, '[0-9]+') AND rating IS NOT NULL AND NOT isnan(rating) AND rating > 0
+"""
+
+
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/outcome=rejected")
 

@@ -7,6 +7,7 @@ from tessera.streaming import purchases, word_counts
 from tests.oracle import assert_matches, duck
 
 CASES = [
+    (cards.card_ratings_load, cards.CARD_RATINGS_LOAD_SQL),
     (cards.card_merchant_profile, cards.CARD_MERCHANT_PROFILE_SQL),
     (cards.distinct_card_merchant_pairs, cards.DISTINCT_CARD_MERCHANT_PAIRS_SQL),
     (cards.merchant_index, cards.MERCHANT_INDEX_SQL),
