@@ -40,7 +40,8 @@ def triplets(edges: DataFrame, vertices: DataFrame, attrs: list[str]) -> DataFra
 
 
 def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
-             max_iter: int = 500, rounds_per_job: int = 4, checkpoint_every: int = 3) -> DataFrame:
+             max_iter: int = 500, rounds_per_job: int = 4, checkpoint_every: int = 3,
+             normalize: bool = False) -> DataFrame:
     """Unnormalised PageRank: r(v) = reset + (1 - reset) * sum over u->v of r(u) / outdeg(u).
 
     Starts every vertex at ``reset`` and iterates until no rank changes by more than
@@ -54,6 +55,7 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float =
     rounds are chained into one Spark job and the change is checked after the last of
     them (so up to ``rounds_per_job - 1`` extra rounds run, which only tightens the
     result); the tables are cached and checkpointed every ``checkpoint_every`` jobs.
+    With ``normalize`` the ranks are rescaled to sum to the number of vertices.
     """
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     outdeg = links.groupBy("src").agg(F.sum("mult").alias("outdeg"))
@@ -84,6 +86,10 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float =
         keeper.keep(new)
         ranks = new.select("id", "rank")
         if change is None or change <= tol:
+            if normalize:
+                total = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s"))
+                ranks = ranks.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
+                    "id", (F.col("rank") * F.col("n") / F.col("s")).alias("rank"))
             return ranks
     keeper.release()
     raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")

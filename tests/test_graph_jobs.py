@@ -123,3 +123,12 @@ def test_iterative_jobs_against_plain_python(spark, tmp_dir):
                 two[(a, c)].add(b)
     got = {(r.src, r.dst2): r.n_via for r in G.grandparent_follows(spark, tmp_dir).collect()}
     assert got == {k: len(v) for k, v in two.items()}
+
+
+def test_normalized_pagerank_sums_to_vertex_count(spark, tmp_dir):
+    from tessera.operators import graph
+    social_graph(tmp_dir)
+    e = spark.read.parquet(f"{tmp_dir}/follows.parquet")
+    ids = graph.vertex_ids(spark.read.parquet(f"{tmp_dir}/members.parquet"), e, "member_id")
+    ranks = graph.pagerank(ids, e, normalize=True).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 6) < 1e-9
