@@ -198,3 +198,21 @@ def test_chunks_are_bounded_and_never_split_a_window(spark):
         sizes[r.chunk] = sizes.get(r.chunk, 0) + 1
     assert len(chunked) == 110 and max(sizes.values()) == 20
     assert sorted(v for v in sizes.values() if v != 20) and all(v <= 12 for v in sizes.values() if v != 20)
+
+
+def test_streams_over_feeds_without_usable_rows(spark, tmp_dir):
+    from tests.tables import text_lines, write_table
+    text_lines(tmp_dir, {"amounts/a.txt": ["1.0"]})
+    events = pa.Table.from_pydict({"arrived": [T0], "topic": ["linear"], "line": ["cut\toff"]},
+                                  schema=pa.schema([("arrived", pa.timestamp("us")), ("topic", pa.string()),
+                                                    ("line", pa.string())]))
+    write_table(tmp_dir, "training_events", events)
+    log = pa.Table.from_pydict({"arrived": [T0], "line": ["only,three,fields"]},
+                               schema=pa.schema([("arrived", pa.timestamp("us")), ("line", pa.string())]))
+    write_table(tmp_dir, "purchase_log", log)
+    assert word_counts.file_stream_word_count(spark, tmp_dir).count() == 0
+    assert word_counts.running_word_count(spark, tmp_dir).count() == 0
+    assert purchases.sales_amount_per_window(spark, tmp_dir).count() == 0
+    assert purchases.purchase_feed_ingest(spark, tmp_dir).count() == 0
+    assert online.stream_linear_regression(spark, tmp_dir).count() == 0
+    assert online.stream_kmeans(spark, tmp_dir).count() == 0
