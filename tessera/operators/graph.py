@@ -39,6 +39,40 @@ def triplets(edges: DataFrame, vertices: DataFrame, attrs: list[str]) -> DataFra
     return edges.join(s, "src", "left").join(d, "dst", "left")
 
 
+# Bytes a per-vertex row takes when broadcast (id, value, flags), for the size check.
+VERTEX_ROW_BYTES = 48
+# Links per partition when the link table needs no particular partitioning.
+LINKS_PER_PARTITION = 2_000_000
+
+
+def _size_setting(value: str | None) -> int:
+    """A Spark size setting such as ``10485760b``, ``10MB`` or ``-1`` in bytes."""
+    text = (value or "-1").strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = text[:-1] if text.endswith("b") else text
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text))
+
+
+def _by_source(links: DataFrame, vertices: int, edges: int) -> DataFrame:
+    """Lays out the link table for the per-round join with the per-vertex table.
+
+    When the per-vertex table is small enough for Spark to broadcast (checked against
+    ``spark.sql.autoBroadcastJoinThreshold``), the links only need few, large
+    partitions. Otherwise they are hash-partitioned by ``src`` into as many partitions
+    as a round's aggregation by ``dst`` produces, so each round moves only the
+    per-vertex table, never the edges. The table is cached (a checkpoint would forget
+    the partitioning); a lost block is rebuilt from the short lineage of the edges.
+    """
+    spark = links.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    threshold = _size_setting(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
+    if 0 < threshold and vertices * VERTEX_ROW_BYTES <= threshold:
+        return links.repartition(max(1, min(parts, -(-edges // LINKS_PER_PARTITION)))).persist()
+    return links.repartition(parts, "src").persist()
+
+
 def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
              max_iter: int = 500, rounds_per_job: int = 4, checkpoint_every: int = 3,
              normalize: bool = False) -> DataFrame:
@@ -57,13 +91,14 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float =
     result); the tables are cached and checkpointed every ``checkpoint_every`` jobs.
     With ``normalize`` the ranks are rescaled to sum to the number of vertices.
     """
+    n_vertices, n_edges = ids.count(), edges.count()
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     outdeg = links.groupBy("src").agg(F.sum("mult").alias("outdeg"))
     real = links.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"),
                                             F.lit(False).alias("own"))
     own = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"),
                      F.lit(True).alias("own"))
-    links = cut_lineage(real.unionByName(own))
+    links = _by_source(real.unionByName(own), n_vertices, n_edges)
 
     def one_round(ranks: DataFrame) -> DataFrame:
         step = (links.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
@@ -86,12 +121,14 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float =
         keeper.keep(new)
         ranks = new.select("id", "rank")
         if change is None or change <= tol:
+            links.unpersist()
             if normalize:
                 total = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s"))
                 ranks = ranks.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
                     "id", (F.col("rank") * F.col("n") / F.col("s")).alias("rank"))
             return ranks
     keeper.release()
+    links.unpersist()
     raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
 
 
@@ -108,9 +145,10 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source, weight: str = "weig
     rounds are chained into one Spark job (extra rounds after convergence change
     nothing) and the table is checkpointed every ``checkpoint_every`` jobs.
     """
+    n_vertices, n_edges = ids.count(), edges.count()
     real = edges.groupBy("src", "dst").agg(F.min(weight).cast("double").alias("w")).withColumn("own", F.lit(False))
     own = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
-    links = cut_lineage(real.unionByName(own))
+    links = _by_source(real.unionByName(own), n_vertices, n_edges)
 
     def one_round(state: DataFrame) -> DataFrame:
         sent = (links.join(state.withColumnRenamed("id", "src"), "src")
@@ -139,8 +177,10 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source, weight: str = "weig
         keeper.keep(new)
         state = new
         if settled:
+            links.unpersist()
             return state.select("id", "distance")
     keeper.release()
+    links.unpersist()
     raise RuntimeError(f"shortest paths did not settle within {max_iter} rounds")
 
 
