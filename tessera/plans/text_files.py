@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import blank_tokens, parse_decimal, parse_long
-from tessera.operators.ranking import ordered_index
+from tessera.operators.ranking import exact_median, ordered_index
 from tessera.sources.tables import read_table, text_files
 from tessera.workspace import materialize, run_dir
 
@@ -94,21 +94,9 @@ SELECT ROW_NUMBER() OVER (ORDER BY amount) AS pos, amount FROM (
 
 
 def median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median without gathering the values in one place.
-
-    The values are numbered in a distributed sort; the one or two middle positions are
-    then picked out by a filter.
-    """
-    values = amounts_of(spark, data_dir)
-    ranked = ordered_index(values, [F.col("amount").asc()], name="pos", start=1)
-    n = ranked.agg(F.count(F.lit(1)).alias("n"))
-    lo = F.floor((F.col("n") + 1) / 2)
-    hi = F.floor(F.col("n") / 2) + 1
-    middle = ranked.join(F.broadcast(n), how="inner", on=F.lit(True)).where(
-        (F.col("pos") == lo) | (F.col("pos") == hi)
-    )
-    med = middle.agg(F.avg("amount").alias("median"))
-    return n.join(F.broadcast(med), how="left", on=F.lit(True)).select("n", "median")
+    """Exact median of all amounts; only the values around the middle rank are sorted."""
+    n, median = exact_median(amounts_of(spark, data_dir), "amount")
+    return spark.createDataFrame([(n, median)], "n long, median double")
 
 
 MEDIAN_AMOUNT_SQL = """

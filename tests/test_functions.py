@@ -45,3 +45,17 @@ def test_top_n_and_rank_per_group(spark):
     assert sorted((r.g, r.k, r["rank"]) for r in top) == [("a", "x", 2), ("a", "z", 1), ("b", "q", 1)]
     ranked = rank_per_group(df, ["g"], [F.col("s")], 1).collect()
     assert sorted((r.g, r.k) for r in ranked) == [("a", "x"), ("a", "y"), ("b", "q")]
+
+
+def test_exact_median_with_a_hot_value_and_against_numpy(spark):
+    import numpy as np
+    from tessera.operators.ranking import exact_median
+    rng = np.random.default_rng(2)
+    for values in (rng.normal(size=5001), rng.normal(size=4000),
+                   np.concatenate([np.full(3000, 7.25), rng.normal(size=6001)]),
+                   np.array([1.0, 1.0, 1.0, 2.0])):
+        df = spark.createDataFrame([(float(x),) for x in values] + [(None,)], "a double").repartition(5)
+        for small in (0, 10_000):
+            n, med = exact_median(df, "a", buckets=64, small=small)
+            assert n == len(values) and med == float(np.median(values))
+    assert exact_median(spark.createDataFrame([], "a double"), "a") == (0, None)

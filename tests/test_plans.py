@@ -32,3 +32,21 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<file:string,line:string>" in plan
     plan = _plan(follow_graph.older_members(spark, sf001))
     assert "GreaterThan(age,30)" in plan
+
+
+def test_graph_rounds_do_not_move_edges_when_vertices_cannot_be_broadcast(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.graph import _by_source
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.read.parquet(f"{sf001}/follows.parquet")
+        links = _by_source(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")), 10**9, 10**9)
+        ranks = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("r")).withColumnRenamed("dst", "src")
+        plan = links.join(ranks, "src").groupBy("dst").agg(F.sum("r"))._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning(src" not in plan
+        links.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
