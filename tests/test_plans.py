@@ -45,7 +45,7 @@ def test_graph_rounds_do_not_move_edges_when_vertices_cannot_be_broadcast(spark,
         edges = spark.read.parquet(f"{sf001}/follows.parquet")
         links = _by_source(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")), 10**9, 10**9)
         ranks = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("r")).withColumnRenamed("dst", "src")
-        plan = links.join(ranks, "src").groupBy("dst").agg(F.sum("r"))._jdf.queryExecution().sparkPlan().toString()
+        plan = links.join(ranks, "src").groupBy("dst").agg(F.sum("r"))._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Exchange hashpartitioning(src" not in plan
         links.unpersist()
     finally:
