@@ -69,8 +69,12 @@ def _by_source(links: DataFrame, vertices: int, edges: int) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     threshold = _size_setting(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
     if 0 < threshold and vertices * VERTEX_ROW_BYTES <= threshold:
-        return links.repartition(max(1, min(parts, -(-edges // LINKS_PER_PARTITION)))).persist()
-    return links.repartition(parts, "src").persist()
+        laid = links.repartition(max(1, min(parts, -(-edges // LINKS_PER_PARTITION)))).persist()
+    else:
+        laid = links.repartition(parts, "src").persist()
+    # Materialised now, so that plans built on it know its partitioning.
+    laid.count()
+    return laid
 
 
 def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
