@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
+import re
+
 import pytest
 
 from tessera.plans import cards, follow_graph, movies, text_files
@@ -46,7 +48,9 @@ def test_graph_rounds_do_not_move_edges_when_vertices_cannot_be_broadcast(spark,
         links = _by_source(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")), 10**9, 10**9)
         ranks = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("r")).withColumnRenamed("dst", "src")
         plan = links.join(ranks, "src").groupBy("dst").agg(F.sum("r"))._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "Exchange hashpartitioning(src" not in plan
+        # The only exchange on src is the one that laid the links out, inside the cache.
+        assert "SortMergeJoin" in plan
+        assert not re.search(r"Exchange hashpartitioning\(src#\d+L?, \d+\), ENSURE_REQUIREMENTS", plan)
         links.unpersist()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
