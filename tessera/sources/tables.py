@@ -21,10 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def utc_timestamp(col: Column | str) -> Column:
     """A zone-less timestamp (stored as UTC wall-clock time) as a Spark TIMESTAMP.
 
-    The result does not depend on the session time zone.
+    The instant is rebuilt from the wall-clock fields with an explicit UTC zone, so it
+    does not depend on the session time zone and has no daylight-saving ambiguity.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+    return F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
 
 
 def text_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

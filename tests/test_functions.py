@@ -59,3 +59,21 @@ def test_exact_median_with_a_hot_value_and_against_numpy(spark):
             n, med = exact_median(df, "a", buckets=64, small=small)
             assert n == len(values) and med == float(np.median(values))
     assert exact_median(spark.createDataFrame([], "a double"), "a") == (0, None)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_zone_less_times_read_as_utc_in_any_session_zone(spark, zone):
+    import datetime as dt
+
+    from tessera.sources.tables import utc_timestamp
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 02:30:07.250000' AS a")
+        micros = df.select(F.unix_micros(utc_timestamp("a"))).first()[0]
+        start = df.select(F.unix_seconds(F.window(utc_timestamp("a"), "10 seconds").start)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    utc = dt.datetime(2026, 3, 8, 2, 30, 7, 250000, tzinfo=dt.timezone.utc)
+    assert micros == int(utc.timestamp()) * 1_000_000 + 250000
+    assert start == int(utc.timestamp()) // 10 * 10
