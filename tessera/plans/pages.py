@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot_literal, sigmoid
 from tessera.operators import stats
-from tessera.operators.features import category_levels, clean_numeric_fields, one_hot, standardize, unquote
+from tessera.operators.features import category_levels, clean_numeric_fields, one_hot, standardize
 from tessera.operators.learning import logistic_gradient_descent
 from tessera.sources.tables import read_table
 from tessera.workspace import run_dir, write_report
@@ -55,9 +55,14 @@ def gd_logistic_classifier(spark: SparkSession, data_dir: str, iterations: int =
 
 
 def chi_square_independence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw field (1-22) and the category (0), as unquoted text, against the label."""
+    """Each raw field (1-22) and the category (0), as text with its quotes removed (and
+    nothing else changed), against the label."""
     p = _pages(spark, data_dir)
-    values = F.concat(F.array(unquote(F.col("category"))), F.transform("fields", unquote))
+
+    def strip_quotes(c):
+        return F.regexp_replace(c, '"', "")
+
+    values = F.concat(F.array(strip_quotes(F.col("category"))), F.transform("fields", strip_quotes))
     long_values = p.select("label", F.posexplode(values).alias("feature", "value"))
     res = stats.chi_square_independence(long_values, "feature", "value", "label")
     return res.select(F.col("feature").cast("int").alias("feature"), "statistic", "dof", "p_value")
