@@ -208,3 +208,17 @@ def test_audience_holdout_recall(spark, sf001):
     for r in got.values():
         assert 0 <= r.model_hits <= min(r.holdout_visitors, 99) and 0.0 <= r.model_recall <= 1.0
         assert 0 <= r.baseline_hits <= min(r.holdout_visitors, 99)
+
+
+def test_join_kinds_on_small_tables(spark, tmp_dir):
+    def codes(xs):
+        return pa.array([str(x) for x in xs])
+
+    write_table(tmp_dir, "target_merchants", pa.table({"mchnt_cd": codes([1, 2, 3, 4, 5, 6, 7])}))
+    write_table(tmp_dir, "scored_pairs", pa.table({
+        "mchnt_cd": codes([1, 2, 4, 6, 9, 10, 11, 13]), "card_no": codes(range(8)),
+        "prediction": pa.array([0.5] * 8)}))
+    write_table(tmp_dir, "card_ratings", pa.table({
+        "card_no": codes(range(7)), "mchnt_cd": codes([1, 2, 3, 2, 3, 6, 2]), "rating": pa.array([1.0] * 7)}))
+    got = {r.kind: r.n_rows for r in cards.merchant_join_kinds(spark, tmp_dir).collect()}
+    assert got == {"inner": 4, "left": 7, "right": 8, "full": 11, "inner3": 5}

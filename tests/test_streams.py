@@ -216,3 +216,26 @@ def test_streams_over_feeds_without_usable_rows(spark, tmp_dir):
     assert purchases.purchase_feed_ingest(spark, tmp_dir).count() == 0
     assert online.stream_linear_regression(spark, tmp_dir).count() == 0
     assert online.stream_kmeans(spark, tmp_dir).count() == 0
+
+
+def test_online_logistic_model_matches_numpy_over_several_chunks(spark, tmp_dir):
+    rng = np.random.default_rng(8)
+    rows = []
+    for j in range(30):
+        for _ in range(rng.integers(1, 4)):
+            x = rng.normal(size=4)
+            rows.append((T0 + dt.timedelta(seconds=5 * j), float(x.sum() > 0), x.tolist()))
+    df = spark.createDataFrame(rows, "window_start timestamp, label double, features array<double>")
+    learner = online.LinearSGD({"m": 0.5}, 4, logistic=True)
+    online.apply_windows(df, learner, f"{tmp_dir}/m", 0, max_rows_per_chunk=10, unit_seconds=10)
+    got = {r.batch_start: np.array(r.weights)
+           for r in spark.read.option("basePath", f"{tmp_dir}/m").parquet(f"{tmp_dir}/m/epoch=*").collect()}
+    assert len({r.chunk for r in spark.read.option("basePath", f"{tmp_dir}/m").parquet(f"{tmp_dir}/m/epoch=*")
+                .select("chunk").collect()}) > 1
+    w = np.zeros(4)
+    for j in range(30):
+        key = T0 + dt.timedelta(seconds=5 * j)
+        x = np.array([r[2] for r in rows if r[0] == key])
+        y = np.array([r[1] for r in rows if r[0] == key])
+        w = w - 0.5 * ((1 / (1 + np.exp(-(x @ w))) - y) @ x) / len(y)
+        assert np.allclose(got[key], w)

@@ -72,3 +72,11 @@ def test_day_tags_grandparents_and_codes(spark, tmp_dir):
     assert pairs == expected and len(pairs) == 12
     codes = sorted(tuple(r) for r in text_files.city_code_table(spark, tmp_dir).collect())
     assert codes == [("codes/c.txt", 1, "0100", "北京市"), ("codes/c.txt", 2, "0200", "天津市")]
+
+
+def test_inverted_index_of_four_files(spark, tmp_dir):
+    text_lines(tmp_dir, {"words/file1": ["hello world"], "words/file2": ["world is yours"],
+                         "words/file3": ["hello dog"], "words/file4": ["xurui hello"]})
+    got = {r.word: [f.split("/")[1] for f in r.files] for r in text_files.inverted_index(spark, tmp_dir).collect()}
+    assert got == {"hello": ["file1", "file3", "file4"], "world": ["file1", "file2"], "is": ["file2"],
+                   "yours": ["file2"], "dog": ["file3"], "xurui": ["file4"]}
