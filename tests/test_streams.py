@@ -239,3 +239,19 @@ def test_online_logistic_model_matches_numpy_over_several_chunks(spark, tmp_dir)
         y = np.array([r[1] for r in rows if r[0] == key])
         w = w - 0.5 * ((1 / (1 + np.exp(-(x @ w))) - y) @ x) / len(y)
         assert np.allclose(got[key], w)
+
+
+def test_file_drops_count_per_arrival_window(spark, tmp_dir):
+    feed = f"{tmp_dir}/feed"
+    files = {"a": ["a a a ", "a a a ", "a a "], "b": ["b b b b ", "b b b b ", "b b b "],
+             "c": ["c c c c ", "c c c  ", "c c c c"], "d": ["d d d d ", "d d d d ", "d d d d ", "d d "]}
+    for i, (name, lines) in enumerate(files.items()):
+        at = T0 + dt.timedelta(seconds=10 * i + 1)
+        t = pa.Table.from_pydict({"file": [f"words/{name}.txt"] * len(lines), "line_no": list(range(1, len(lines) + 1)),
+                                  "arrived": [at] * len(lines), "line": lines}, schema=LINES)
+        _drop(feed, f"part-{i:03d}", t, 1_700_000_000 + i)
+    schema = spark.read.parquet(feed).schema
+    got = word_counts.batch_window_word_count(_stream(spark, feed, schema), f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    rows = sorted((r.window_start, r.word, r["count"]) for r in got.collect())
+    assert [(w, c) for _, w, c in rows] == [("a", 8), ("b", 11), ("c", 11), ("d", 14)]
+    assert len({s for s, _, _ in rows}) == 4
