@@ -3,6 +3,8 @@ merchant audience job, and frequent merchant sets."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,16 +95,21 @@ def feedback_model_rmse(spark: SparkSession, data_dir: str, rank: int = 10, iter
     _, enc, cards, merchants = _encoded(spark, data_dir)
     split = hash_split(enc, ["card_no", "mchnt_cd", "rating"], (0.8, 0.2), ("train", "test"), seed).persist()
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-    results = []
+
+    def evaluate(kind):
+        name, implicit = kind
+        model = fit_als(train, "card_id", "mchnt_id", "rating", rank, iterations, reg, implicit, alpha, seed)
+        scored = model.transform(test)
+        if implicit:
+            (scored.select(F.concat_ws(",", "mchnt_cd", "card_no", F.col("prediction").cast("string")).alias("value"))
+             .write.text(f"{out}/implicit_predictions"))
+        m = rmse_of(scored).first()
+        return name, m["rmse"], int(m["scored"]), int(m["unscored"])
+
     try:
-        for name, implicit in (("explicit", False), ("implicit", True)):
-            model = fit_als(train, "card_id", "mchnt_id", "rating", rank, iterations, reg, implicit, alpha, seed)
-            scored = model.transform(test)
-            if implicit:
-                (scored.select(F.concat_ws(",", "mchnt_cd", "card_no", F.col("prediction").cast("string")).alias("value"))
-                 .write.text(f"{out}/implicit_predictions"))
-            m = rmse_of(scored).first()
-            results.append((name, m["rmse"], int(m["scored"]), int(m["unscored"])))
+        # The two fits are independent jobs and run side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            results = list(pool.map(evaluate, (("explicit", False), ("implicit", True))))
     finally:
         split.unpersist()
     return spark.createDataFrame(results, "model string, rmse double, scored long, unscored long")
