@@ -255,3 +255,11 @@ def test_file_drops_count_per_arrival_window(spark, tmp_dir):
     rows = sorted((r.window_start, r.word, r["count"]) for r in got.collect())
     assert [(w, c) for _, w, c in rows] == [("a", 8), ("b", 11), ("c", 11), ("d", 14)]
     assert len({s for s, _, _ in rows}) == 4
+
+
+def test_socket_source_is_built_without_connecting(spark):
+    # Only the plan is built; nothing is started, so no connection is made.
+    lines = word_counts.socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["file", "arrived", "line"]
+    counts = word_counts.windowed_counts(word_counts.tokens(lines, "words", " "), "1 second")
+    assert counts.isStreaming and counts.columns == ["window_start", "window_end", "word", "count"]
