@@ -263,3 +263,17 @@ def test_socket_source_is_built_without_connecting(spark):
     assert lines.isStreaming and lines.columns == ["file", "arrived", "line"]
     counts = word_counts.windowed_counts(word_counts.tokens(lines, "words", " "), "1 second")
     assert counts.isStreaming and counts.columns == ["window_start", "window_end", "word", "count"]
+
+
+def test_online_intercept_is_learned(spark, tmp_dir):
+    from tests.tables import write_table
+    # Invented feed: features are all zero, so only the intercept can fit the constant label.
+    zero = ",".join(["0"] * 100)
+    rows = {"arrived": [T0 + dt.timedelta(seconds=5 * i) for i in range(40)], "topic": ["linear"] * 40,
+            "line": [f"3.0\t{zero}"] * 40}
+    write_table(tmp_dir, "training_events", pa.Table.from_pydict(
+        rows, schema=pa.schema([("arrived", pa.timestamp("us")), ("topic", pa.string()), ("line", pa.string())])))
+    out = online.stream_linear_regression(spark, tmp_dir, step=0.5, fit_intercept=True)
+    last = out.orderBy(F.col("batch_start").desc()).first()
+    assert len(last.weights) == 101 and abs(last.weights[-1] - 3.0) < 1e-6
+    assert all(w == 0.0 for w in last.weights[:100])
