@@ -8,7 +8,7 @@ not bring together documents that are otherwise different.
 For each set, the number of shingles in each of some groups of hashes is a point in space.
 The sum of the smaller coordinates of two points bounds the overlap of their sets, and only
 pairs that pass are compared shingle by shingle. Sets that share a shingle are first compared
-with the smallest of them only; that links most copies, and pairs that are already in one
+with a neighbour or two only; that links most copies, and pairs that are already in one
 component need no comparison.
 """
 
@@ -110,9 +110,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prefixes = (rows.select("text").mapInArrow(first_shingles, "shingle long, key long, n long, short boolean")
                 .groupBy("shingle", "key").agg(F.first("n").alias("n"), F.first("short").alias("short")))
     groups = materialize(
-        prefixes.withColumns({"least": F.min("key").over(together), "most": F.max("key").over(together),
-                              "head": F.min(F.when(F.col("short"), F.struct("n", "key"))).over(together)})
-        .where("least < most and head is not null").select("shingle", "key", "n", "short", "head"), run_dir(spark, "shingle-groups"))
+        prefixes.withColumns({"least": F.min("key").over(together), "most": F.max("key").over(together), "meet": F.bool_or("short").over(together)})
+        .where("least < most and meet").select("shingle", "key", "n", "short"), run_dir(spark, "shingle-groups"))
 
     # The shingles of each set that has to be compared, from the first document that has it.
     owners = sets.join(groups.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id"))
@@ -135,16 +134,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return materialize(pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(similar("a_hashes", "b_hashes")).select("a", "b"),
                            run_dir(spark, "similar-sets"))
 
-    near_size = lambda small, large: 100 * small >= percent * large
-    links = linked(groups.where(F.col("key") != F.col("head.key")).where(near_size(F.col("head.n"), F.col("n")))
-                   .select(F.col("head.key").alias("a"), F.col("key").alias("b")))
-    roots = connected_components(links)
-    root = lambda key: roots.select(F.col("node").alias(key), F.col("root").alias(f"{key}_root"))
-    placed = (groups.withColumn("first", F.col("head.key")).join(root("key"), "key", "left").join(root("first"), "first", "left")
-              .select("shingle", "key", "n", "short", F.coalesce("key_root", "key").alias("root"), F.coalesce("first_root", "first").alias("first_root")))
+    def with_roots(links: DataFrame | None) -> DataFrame:
+        if links is None:
+            return groups.withColumn("root", F.col("key"))
+        roots = connected_components(links).toDF("key", "found")
+        return groups.join(roots, "key", "left").withColumn("root", F.coalesce("found", "key")).drop("found")
+
+    links = None
+    for order in (["n", "key"], [F.xxhash64("key", "shingle")], [F.xxhash64("shingle", "key")]):
+        before = F.lag(F.struct("key", "root")).over(together.orderBy(*order))
+        more = linked(with_roots(links).withColumn("before", before).where("root != before.root")
+                      .select(F.least("key", "before.key").alias("a"), F.greatest("key", "before.key").alias("b")))
+        links = more if links is None else links.unionAll(more)
+
+    # What is still apart is compared in full.
+    placed = with_roots(links).withColumn("first_root", F.min("root").over(together))
     apart, others = placed.where("root != first_root").alias("x"), placed.alias("y")
-    size = lambda side: F.struct(f"{side}.n", f"{side}.key")
-    smaller = lambda a, b: (size(a) < size(b)) & F.col(f"{a}.short") & near_size(F.col(f"{a}.n"), F.col(f"{b}.n"))
+    smaller = lambda a, b: ((F.struct(f"{a}.n", f"{a}.key") < F.struct(f"{b}.n", f"{b}.key")) & F.col(f"{a}.short")
+                            & (100 * F.col(f"{a}.n") >= percent * F.col(f"{b}.n")))
     rest = linked(apart.join(others, "shingle").where(F.col("x.root") != F.col("y.root")).where(smaller("x", "y") | smaller("y", "x"))
                   .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")))
     roots = connected_components(links.unionAll(rest))
