@@ -176,15 +176,15 @@ def _text(name: str) -> Column:
 
 def _scan(held: Broadcast) -> Callable[[pa.Array], pa.Array]:
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_overlap(held.value, text, [], []) for text in texts.cast(pa.large_binary()).to_pylist()], _ARROW)
+        return pa.array([_overlap(held.value, text.as_py(), [], []) for text in texts.cast(pa.binary())], _ARROW)
 
     return scan
 
 
 def _scan_again(held: Broadcast) -> Callable[[pa.Array, pa.Array], pa.Array]:
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.large_binary()).to_pylist(), earlier.to_pylist(), strict=True)
-        return pa.array([_overlap(held.value, text, [(s["start"], s["end"]) for s in known["spans"]], known["item_ids"])
+        rows = zip(texts.cast(pa.binary()), earlier.to_pylist(), strict=True)
+        return pa.array([_overlap(held.value, text.as_py(), [(s["start"], s["end"]) for s in known["spans"]], known["item_ids"])
                          for text, known in rows], _ARROW)
 
     return scan
@@ -217,12 +217,13 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", win
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([_cut(text, [(s["start"], s["end"]) for s in found if s["end"] - s["start"] > max_words])
-                         for text, found in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist(), strict=True)], pa.string())
+        return pa.array([_cut(text.as_py(), [(s["start"], s["end"]) for s in found.as_py() if s["end"] - s["start"] > max_words]) if text.is_valid else None
+                         for text, found in zip(texts.cast(pa.binary()), spans, strict=True)], pa.string())
 
+    # Only texts with something to cut are sent to the function.
+    hit = F.when(overlap["n_hit"] > max_words, _text(text_col))
     return (found.where(overlap["n_hit"] <= max_coverage * overlap["n_words"])
-            .withColumn(text_col, F.when(overlap["n_hit"] > max_words, cut(_text(text_col), overlap["spans"]))
-                        .otherwise(F.col(f"`{text_col}`")))
+            .withColumn(text_col, F.coalesce(cut(hit, overlap["spans"]), F.col(f"`{text_col}`")))
             .select(*(f"`{c}`" for c in columns)))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.words import hashed_words, mix
+from tessera.llm.words import hashed_words, mix, small_batches
 from tessera.workspace import materialize, run_dir
 
 #: A shingle of this many documents is common; so many of the most common ones are put last.
@@ -73,15 +73,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_type = rows.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [(len(s), _key(s)[0] if len(s) else None) for s in shingle_sets(batch.column("text"), shingle)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, pa.int64()) for c in zip(*found, strict=True))], ["id", "n", "key"])
 
     def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 2500):
-                hashes, n = np.unique(np.concatenate([*shingle_sets(batch.column("text").slice(i, 2500), shingle)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+        for batch in small_batches(batches, 2500):
+            hashes, n = np.unique(np.concatenate([*shingle_sets(batch.column("text"), shingle)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
     sets = materialize(rows.mapInArrow(describe, f"id {id_type}, n long, key long"), run_dir(spark, "shingle-sets"))
     found = (rows.select("text").mapInArrow(count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -90,7 +89,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.append(common.value, np.uint64(2**64 - 1))
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, keys, sizes, short = [], [], [], []
             for hashes in shingle_sets(batch.column("text"), shingle):
                 n = len(hashes)
@@ -117,7 +116,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     owners = sets.join(groups.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [*shingle_sets(batch.column("text"), shingle)]
             same = [i for i, (s, key) in enumerate(zip(found, batch.column("key").to_pylist(), strict=True)) if len(s) and _key(s)[0] == key]
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(same, pa.int64())), pa.array([found[i].tobytes() for i in same], pa.binary())], ["key", "hashes"])

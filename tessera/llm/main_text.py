@@ -162,6 +162,6 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", into: str = "tex
 
     @F.arrow_udf("string")
     def extract(texts: pa.Array) -> pa.Array:
-        return pa.array([main_text(t or "") for t in texts.to_pylist()], pa.string())
+        return pa.array([main_text(t.as_py() or "") for t in texts], pa.string())
 
     return pages.withColumn(into, extract(F.col(f"`{html_col}`").cast("string")))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import Words, hashed_words
+from tessera.llm.words import Words, hashed_words, small_batches
 
 
 def _representatives(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
     def short_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for words in hashed_words(batch.column("text")):
                 at, _, rep = _representatives(words, window)
                 doc = _document_of(words, at)
@@ -82,7 +82,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  .select(F.coalesce("text_key", F.lit(b"")).alias("text_key"), F.xxhash64("first_id").alias("id_key"), "prefixes"))
 
     def full_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(batch.column("prefixes").is_valid())
             wanted = batch.column("prefixes")
             for words in hashed_words(batch.column("text")):
@@ -113,7 +113,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         F.when(~F.col("copy"), F.col("starts")).alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, removed, kept = [], [], []
             texts = batch.column("text").cast(pa.large_binary())
             for text, copy, starts in zip(texts, batch.column("copy"), batch.column("starts"), strict=True):

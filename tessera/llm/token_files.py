@@ -32,7 +32,7 @@ BLOCK = 1 << 15
 #: Ids in a chunk, unless a single document has more.
 CHUNK = 1 << 20
 #: Pieces of text whose ids a task remembers.
-CACHE = 1_000_000
+CACHE = 700_000
 
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once as long as it is remembered.

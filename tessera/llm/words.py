@@ -17,6 +17,13 @@ WHITE = b" \t\n\v\f\r"
 #: Bytes of text hashed at once; a longer document is taken on its own.
 CHUNK = 1 << 20
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task derives from a batch stays small."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.slice(i, rows)
+
+
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE[list(WHITE)] = 0
