@@ -43,13 +43,13 @@ def blank_tokens(col: Column | str) -> Column:
 
 def parse_decimal(col: Column | str) -> Column:
     """The trimmed text as a double when it is a plain decimal number, else NULL."""
-    t = F.trim(_c(col))
+    t = F.trim(_c(col), F.lit(" \t\r\n\v\f"))
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
 def parse_long(col: Column | str) -> Column:
     """The trimmed text as a 64-bit integer when it is one (in range), else NULL."""
-    t = F.trim(_c(col))
+    t = F.trim(_c(col), F.lit(" \t\r\n\v\f"))
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long"))
 
 

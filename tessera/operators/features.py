@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import parse_decimal
 
-MAX_LEVELS = 10_000
-
 
 def unquote(col: Column) -> Column:
     return F.trim(F.regexp_replace(col, '"', ""))
@@ -25,10 +23,7 @@ def clean_numeric_fields(fields: Column, missing: str = "?", fill: float = 0.0)
 
 def category_levels(df: DataFrame, col: Column) -> list[str]:
     """Distinct levels of a category column in ascending order (width of the one-hot block)."""
-    levels = [r[0] for r in df.select(col.alias("c")).distinct().orderBy("c").limit(MAX_LEVELS + 1).collect()]
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} category levels: too wide for a one-hot block")
-    return levels
+    return [r[0] for r in df.select(col.alias("c")).distinct().orderBy("c").collect()]
 
 
 def one_hot(col: Column, levels: list[str]) -> Column:

@@ -39,46 +39,15 @@ def triplets(edges: DataFrame, vertices: DataFrame, attrs: list[str]) -> DataFra
     return edges.join(s, "src", "left").join(d, "dst", "left")
 
 
-# Bytes a per-vertex row takes when broadcast (id, value, flags), for the size check.
-VERTEX_ROW_BYTES = 48
-# Links per partition when the link table needs no particular partitioning.
-LINKS_PER_PARTITION = 2_000_000
-
-
-def _size_setting(value: str | None) -> int:
-    """A Spark size setting such as ``10485760b``, ``10MB`` or ``-1`` in bytes."""
-    text = (value or "-1").strip().lower()
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    text = text[:-1] if text.endswith("b") else text
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text))
-
-
-def _by_source(links: DataFrame, vertices: int, edges: int) -> DataFrame:
-    """Lays out the link table for the per-round join with the per-vertex table.
-
-    When the per-vertex table is small enough for Spark to broadcast (checked against
-    ``spark.sql.autoBroadcastJoinThreshold``), the links only need few, large
-    partitions. Otherwise they are hash-partitioned by ``src`` into as many partitions
-    as a round's aggregation by ``dst`` produces, so each round moves only the
-    per-vertex table, never the edges. The table is cached (a checkpoint would forget
-    the partitioning); a lost block is rebuilt from the short lineage of the edges.
-    """
-    spark = links.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    threshold = _size_setting(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
-    if 0 < threshold and vertices * VERTEX_ROW_BYTES <= threshold:
-        laid = links.repartition(max(1, min(parts, -(-edges // LINKS_PER_PARTITION)))).persist()
-    else:
-        laid = links.repartition(parts, "src").persist()
-    # Materialised now, so that plans built on it know its partitioning.
-    laid.count()
+def _by_source(links: DataFrame) -> DataFrame:
+    """The link table, cached and partitioned by ``src`` for the join of every round."""
+    laid = links.repartition("src").persist()
+    laid.count()  # plans built on it then know its partitioning
     return laid
 
 
 def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
-             max_iter: int = 500, rounds_per_job: int = 4, checkpoint_every: int = 3,
+             rounds_per_job: int = 4, checkpoint_every: int = 3,
              normalize: bool = False) -> DataFrame:
     """Unnormalised PageRank: r(v) = reset + (1 - reset) * sum over u->v of r(u) / outdeg(u).
 
@@ -95,14 +64,13 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float =
     result); the tables are cached and checkpointed every ``checkpoint_every`` jobs.
     With ``normalize`` the ranks are rescaled to sum to the number of vertices.
     """
-    n_vertices, n_edges = ids.count(), edges.count()
     links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     outdeg = links.groupBy("src").agg(F.sum("mult").alias("outdeg"))
     real = links.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"),
                                             F.lit(False).alias("own"))
     own = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"),
                      F.lit(True).alias("own"))
-    links = _by_source(real.unionByName(own), n_vertices, n_edges)
+    links = _by_source(real.unionByName(own))
 
     def one_round(ranks: DataFrame) -> DataFrame:
         step = (links.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
@@ -113,13 +81,10 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float =
 
     keeper = RoundKeeper(checkpoint_every)
     ranks = cut_lineage(ids.select("id", F.lit(reset).alias("rank")))
-    done = 0
-    while done < max_iter:
+    while True:
         cur = ranks
-        n = min(rounds_per_job, max_iter - done)
-        for i in range(n):
+        for i in range(rounds_per_job):
             cur = one_round(cur if i == 0 else cur.select("id", "rank"))
-        done += n
         new = keeper.start(cur)
         change = new.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         keeper.keep(new)
@@ -131,28 +96,24 @@ def pagerank(ids: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float =
                 ranks = ranks.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
                     "id", (F.col("rank") * F.col("n") / F.col("s")).alias("rank"))
             return ranks
-    keeper.release()
-    links.unpersist()
-    raise RuntimeError(f"PageRank did not converge within {max_iter} rounds")
 
 
 def shortest_paths(ids: DataFrame, edges: DataFrame, source, weight: str = "weight",
-                   max_iter: int = 10_000, rounds_per_job: int = 4, checkpoint_every: int = 3) -> DataFrame:
+                   rounds_per_job: int = 4, checkpoint_every: int = 3) -> DataFrame:
     """Single-source weighted distances (Bellman-Ford with an active set).
 
     Only vertices whose distance improved in the previous round send offers; the loop
     ends when a round improves nothing. Unreachable vertices get +Infinity. Weights must
-    be positive (a negative cycle would never settle; the round cap raises).
+    not be negative.
 
     As in :func:`pagerank`, every vertex has a marked link to itself that carries its
     current distance, so a round reads the distance table once; ``rounds_per_job``
     rounds are chained into one Spark job (extra rounds after convergence change
     nothing) and the table is checkpointed every ``checkpoint_every`` jobs.
     """
-    n_vertices, n_edges = ids.count(), edges.count()
     real = edges.groupBy("src", "dst").agg(F.min(weight).cast("double").alias("w")).withColumn("own", F.lit(False))
     own = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
-    links = _by_source(real.unionByName(own), n_vertices, n_edges)
+    links = _by_source(real.unionByName(own))
 
     def one_round(state: DataFrame) -> DataFrame:
         sent = (links.join(state.withColumnRenamed("id", "src"), "src")
@@ -169,13 +130,10 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source, weight: str = "weig
     state = cut_lineage(ids.select(
         "id", F.when(F.col("id") == F.lit(source), 0.0).otherwise(float("inf")).alias("distance"),
         (F.col("id") == F.lit(source)).alias("improved")))
-    done = 0
-    while done < max_iter:
+    while True:
         cur = state
-        n = min(rounds_per_job, max_iter - done)
-        for _ in range(n):
+        for _ in range(rounds_per_job):
             cur = one_round(cur)
-        done += n
         new = keeper.start(cur)
         settled = new.where(F.col("improved")).isEmpty()
         keeper.keep(new)
@@ -183,12 +141,9 @@ def shortest_paths(ids: DataFrame, edges: DataFrame, source, weight: str = "weig
         if settled:
             links.unpersist()
             return state.select("id", "distance")
-    keeper.release()
-    links.unpersist()
-    raise RuntimeError(f"shortest paths did not settle within {max_iter} rounds")
 
 
-def k_core(edges: DataFrame, k: int, max_iter: int = 10_000) -> DataFrame:
+def k_core(edges: DataFrame, k: int) -> DataFrame:
     """Vertices of the k-core of the undirected simple graph, with their degree inside it.
 
     Each round drops the vertices with fewer than ``k`` neighbours among the remaining
@@ -196,7 +151,7 @@ def k_core(edges: DataFrame, k: int, max_iter: int = 10_000) -> DataFrame:
     """
     links = cut_lineage(edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
-    for _ in range(max_iter):
+    while True:
         deg = (links.select(F.explode(F.array("a", "b")).alias("id"))
                .groupBy("id").agg(F.count(F.lit(1)).alias("core_degree")))
         weak = deg.where(F.col("core_degree") < k).select("id")
@@ -205,4 +160,3 @@ def k_core(edges: DataFrame, k: int, max_iter: int = 10_000) -> DataFrame:
         links = cut_lineage(
             links.join(weak.withColumnRenamed("id", "a"), "a", "left_anti")
             .join(weak.withColumnRenamed("id", "b"), "b", "left_anti").select("a", "b"))
-    raise RuntimeError(f"k-core did not settle within {max_iter} rounds")

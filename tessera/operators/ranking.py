@@ -42,7 +42,8 @@ def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "idx", sta
     partitioning. Ties in ``order`` are numbered in an arbitrary order.
     """
     tagged = (
-        df.orderBy(*order)
+        # The second key lets a frequent value spread over several partitions.
+        df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
@@ -58,50 +59,32 @@ def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "idx", sta
     )
 
 
-# Up to this many values the exact median is taken by Spark's ``median`` aggregate, whose
-# buffer then holds at most this many doubles.
-SMALL_MEDIAN = 200_000
-
-
-def exact_median(df: DataFrame, col: str, buckets: int = 1024,
-                 small: int = SMALL_MEDIAN) -> tuple[int, float | None]:
-    """Exact median of a numeric column (NULL and NaN ignored) without sorting it all.
-
-    Up to ``small`` values, Spark's exact ``median`` aggregate is used. Beyond that,
-    approximate quantiles cut the values into about ``buckets`` ranges; one grouped
-    count per range locates the range(s) holding the middle rank(s), and only those
-    values are numbered in a distributed sort. A range holding a single repeated value
-    (a value that fills a large share of the rows) needs no sort at all. Returns
-    (number of values, median or None when there are none).
+def _kth_value(v: DataFrame, k: int, ranges: int) -> float:
+    """The ``k``-th smallest value (from 1) of the column ``v``."""
+    while True:
+        probs = [i / ranges for i in range(1, ranges)]
+        row = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.percentile_approx("v", probs, 20 * ranges).alias("q")).first()
+        if row["lo"] == row["hi"]:
+            return row["lo"]
+        ends = sorted({row["lo"], *row["q"], row["hi"]})
+        at = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end < F.col("v")))
+        for b, n in v.groupBy(at.alias("b")).count().orderBy("b").collect():
+            if k <= n:
+                break
+            k -= n
+        v = v.where(at == b)
+
+
+def exact_median(df: DataFrame, col: str, ranges: int = 100) -> tuple[int, float | None]:
+    """Exact median of a numeric column (NULL and NaN ignored) without sorting it.
+
+    Approximate quantiles cut the values into ranges, counts tell which range holds the
+    middle, and that range is cut again until it is a single value. Returns (number of
+    values, median or None when there are none).
     """
-    from pyspark.ml.feature import Bucketizer
-
     v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     n = v.count()
     if n == 0:
         return 0, None
-    if n <= small:
-        return n, v.agg(F.median("v")).first()[0]
-    probs = [i / buckets for i in range(1, buckets)]
-    row = v.agg(F.percentile_approx("v", probs, 10 * buckets).alias("q")).first()
-    splits = [float("-inf")] + sorted(set(row["q"])) + [float("inf")]
-    ranged = Bucketizer(splits=splits, inputCol="v", outputCol="b").transform(v)
-    counts = ranged.groupBy("b").agg(F.count(F.lit(1)).alias("c")).orderBy("b").collect()
-    wanted: dict[float, list[int]] = {}
-    seen = 0
-    for r in counts:
-        for k in ((n + 1) // 2, n // 2 + 1):
-            if seen < k <= seen + r["c"]:
-                wanted.setdefault(r["b"], []).append(k - seen)
-        seen += r["c"]
-    middle = []
-    for bucket, offsets in wanted.items():
-        part = ranged.where(F.col("b") == bucket).select("v")
-        lo, hi = part.agg(F.min("v"), F.max("v")).first()
-        if lo == hi:
-            middle += [lo] * len(offsets)
-            continue
-        found = {r["pos"]: r["v"] for r in ordered_index(part, [F.col("v").asc()], name="pos", start=1)
-                 .where(F.col("pos").isin(offsets)).collect()}
-        middle += [found[o] for o in offsets]
-    return n, sum(middle) / len(middle)
+    low = _kth_value(v, (n + 1) // 2, ranges)
+    return n, low if n % 2 else (low + _kth_value(v, n // 2 + 1, ranges)) / 2

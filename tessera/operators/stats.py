@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +38,12 @@ def correlation_matrix(df: DataFrame, features: str, method: str = "pearson", wi
     n = data.count()
     if width is None:
         width = int(df.select(F.size(features)).first()[0]) if n else 0
-    m = np.asarray(Correlation.corr(data, "v", method).first()[0].toArray()) if n >= 2 else None
-    rows = []
-    for i in range(width):
-        for j in range(width):
-            v = float(m[i, j]) if m is not None else math.nan
-            rows.append((i + 1, j + 1, None if math.isnan(v) else v))
+    m = np.asarray(Correlation.corr(data, "v", method).first()[0].toArray()) if n >= 2 else np.full((width, width), np.nan)
+    if n >= 2:
+        ends = data.agg(Summarizer.metrics("min", "max").summary(F.col("v")).alias("s")).first()["s"]
+        constant = np.asarray(ends["min"].toArray()) == np.asarray(ends["max"].toArray())
+        m[constant, :] = m[:, constant] = np.nan
+    rows = [(i + 1, j + 1, None if math.isnan(m[i, j]) else float(m[i, j])) for i in range(width) for j in range(width)]
     return spark.createDataFrame(rows, "i int, j int, corr double")
 
 
@@ -54,58 +55,41 @@ def pair_correlation(df: DataFrame, x, y) -> DataFrame:
     )
 
 
-# Regularised upper incomplete gamma Q(a, x), by series or continued fraction.
-def _gamma_q(a: float, x: float) -> float:
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(10_000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a)))
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
 def chi2_upper_tail(statistic: float, dof: int) -> float | None:
-    """P(X >= statistic) for a chi-square variable with ``dof`` degrees of freedom."""
+    """P(X >= statistic) for a chi-square variable with ``dof`` degrees of freedom.
+
+    With h = statistic / 2 the tail is a sum of Poisson-like terms exp(-h) h^a / gamma(a + 1)
+    for a = dof/2 - 1, dof/2 - 2, ... (plus erfc(sqrt(h)) for odd ``dof``), and its complement is
+    the sum for a = dof/2, dof/2 + 1, ... Each is added up on the side where terms shrink.
+    """
     if statistic is None or dof is None or dof <= 0:
         return None
-    return _gamma_q(dof / 2.0, statistic / 2.0)
+    h, a, total = statistic / 2.0, dof / 2.0, 0.0
+    if h <= 0:
+        return 1.0
+    term = lambda a: math.exp(a * math.log(h) - h - math.lgamma(a + 1))
+    if h < a:
+        t = term(a)
+        while t > total * 1e-17:
+            total, a = total + t, a + 1
+            t *= h / a
+        return 1.0 - total
+    total = math.erfc(math.sqrt(h)) if dof % 2 else 0.0
+    a -= 1
+    t = term(a) if a >= 0 else 0.0
+    while a >= 0 and t > total * 1e-17:
+        total, t, a = total + t, t * a / h, a - 1
+    return total
 
 
-MAX_TESTS = 100_000
+def with_p_value(df: DataFrame, statistic: str = "statistic", dof: str = "dof") -> DataFrame:
+    """Adds ``p_value`` to a table of test results."""
 
+    @F.pandas_udf("double")
+    def p_value(x: pd.Series, k: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(a) or pd.isna(b) else chi2_upper_tail(a, int(b)) for a, b in zip(x, k, strict=True)], dtype="float64")
 
-def with_p_value(df: DataFrame, statistic: str = "statistic", dof: str = "dof") -> DataFrame:
-    """Adds ``p_value`` to a table of test results (one row per test, so it is small)."""
-    rows = df.limit(MAX_TESTS + 1).collect()
-    if len(rows) > MAX_TESTS:
-        raise ValueError(f"more than {MAX_TESTS} tests in one call")
-    out = [tuple(r) + (chi2_upper_tail(r[statistic], r[dof]),) for r in rows]
-    schema = df.schema.add("p_value", "double")
-    return df.sparkSession.createDataFrame(out, schema)
+    return df.withColumn("p_value", p_value(F.col(statistic).cast("double"), F.col(dof).cast("long")))
 
 
 def chi_square_goodness(counts: DataFrame, category: str, observed: str, expected: dict | None = None) -> DataFrame:

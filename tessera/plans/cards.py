@@ -69,7 +69,13 @@ def card_ratings_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = output_dir or run_dir(spark, "card_ratings_load")
     tag_card_ratings(read_table(spark, data_dir, "card_ratings")).write.partitionBy("outcome").parquet(out)
-    return spark.read.parquet(f"{out}/outcome=clean").select("card_no", "mchnt_cd", "rating")
+    return _loaded(spark, out, "clean").select("card_no", "mchnt_cd", "rating")
+
+
+def _loaded(spark: SparkSession, output_dir: str, outcome: str) -> DataFrame:
+    """The rows of one outcome; none when the load wrote no such row."""
+    schema = "card_no string, mchnt_cd string, rating double, reason string, outcome string"
+    return spark.read.schema(schema).parquet(output_dir).where(F.col("outcome") == outcome).drop("outcome")
 
 
 CARD_RATINGS_LOAD_SQL = """
@@ -83,7 +89,7 @@ WHERE card IS NOT NULL AND merchant IS NOT NULL AND card <> '' AND merchant <> '
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/outcome=rejected")
+    return _loaded(spark, output_dir, "rejected")
 
 
 # ---------------------------------------------------------------- profiles

@@ -153,17 +153,19 @@ WHERE COALESCE(i.n, 0) = COALESCE(o.n, 0)
 
 # ---------------------------------------------------------------- subgraphs and neighbours
 
-def adult_subgraph(spark: SparkSession, data_dir: str, min_age: int = 30, output_dir: str | None = None) -> DataFrame:
-    """Edges whose both ends are members aged ``min_age`` or more; the qualifying
-    vertex table is written beside them (``<output_dir>/vertices``)."""
-    out = output_dir or run_dir(spark, "adult_subgraph")
-    keep = materialize(_members(spark, data_dir).where(F.col("age") >= min_age)
-                       .select("member_id", "name", "age"), f"{out}/vertices")
+def adult_graph(spark: SparkSession, data_dir: str, min_age: int = 30) -> tuple[DataFrame, DataFrame]:
+    """The members aged ``min_age`` or more, and the edges between them."""
+    keep = _members(spark, data_dir).where(F.col("age") >= min_age).select("member_id", "name", "age")
     ids = keep.select("member_id")
     e = (_follows(spark, data_dir)
          .join(ids.withColumnRenamed("member_id", "src"), "src", "left_semi")
          .join(ids.withColumnRenamed("member_id", "dst"), "dst", "left_semi"))
-    return e.select("src", "dst", "weight")
+    return keep, e.select("src", "dst", "weight")
+
+
+def adult_subgraph(spark: SparkSession, data_dir: str, min_age: int = 30) -> DataFrame:
+    """The edges of :func:`adult_graph`."""
+    return adult_graph(spark, data_dir, min_age)[1]
 
 
 ADULT_SUBGRAPH_SQL = """

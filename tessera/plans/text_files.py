@@ -168,18 +168,18 @@ def teen_people_json(spark: SparkSession, data_dir: str, low: int = 13, high: in
     """People aged ``low``..``high``; an age counts only when it is a JSON number."""
     p = json_people(spark, data_dir)
     age_v = F.variant_get("v", "$.age", "variant")
-    age = F.when(_is_number(age_v), F.try_variant_get("v", "$.age", "long"))
-    return (p.select("file", "line_no", F.try_variant_get("v", "$.name", "string").alias("name"), age.alias("age"))
-            .where(F.col("age").between(low, high)))
+    age = F.when(_is_number(age_v), F.try_variant_get("v", "$.age", "double"))
+    return (p.where(age.between(low, high))
+            .select("file", "line_no", F.try_variant_get("v", "$.name", "string").alias("name"), age.cast("long").alias("age")))
 
 
 TEEN_PEOPLE_JSON_SQL = """
 SELECT file, line_no, json_extract_string(line, '$.name') AS name,
-       CAST(json_extract(line, '$.age') AS BIGINT) AS age
+       CAST(trunc(CAST(json_extract(line, '$.age') AS DOUBLE)) AS BIGINT) AS age
 FROM text_lines
 WHERE file LIKE 'json/%' AND json_valid(line) AND json_type(line) = 'OBJECT'
   AND json_type(line, '$.age') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
-  AND CAST(json_extract(line, '$.age') AS BIGINT) BETWEEN 13 AND 19
+  AND CAST(json_extract(line, '$.age') AS DOUBLE) BETWEEN 13 AND 19
 """
 
 

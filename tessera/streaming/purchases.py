@@ -56,18 +56,13 @@ def parse_purchases(lines: DataFrame) -> DataFrame:
 
 
 def ingest_purchases(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
-                     trigger: dict | None = None, resend_horizon: str | None = None) -> DataFrame:
+                     trigger: dict | None = None) -> DataFrame:
     """Appends valid, first-seen purchase lines to ``table`` and malformed lines to ``quarantine``.
 
-    A line sent again with identical text adds nothing: within a batch the earliest
-    arrival is kept, and lines already stored by earlier batches are removed with an
-    anti-join on the stored text. Outputs are written per batch id, so a replayed
-    batch rewrites exactly what it wrote before.
-
-    By default every stored line is checked. When resends are known to come within
-    ``resend_horizon`` (for example ``"1 day"``), only stored lines that arrived that
-    long before the batch's first line are read, which keeps the check proportional
-    to the horizon instead of the whole history.
+    A line sent again with identical text counts once, with its earliest arrival. A batch
+    leaves out lines of which a copy that arrived no later is stored already; should an
+    earlier copy come in a later file, both are stored and the earlier one is returned.
+    Outputs are written per batch id, so a replayed batch rewrites exactly what it wrote before.
     """
     spark = lines.sparkSession
 
@@ -79,19 +74,17 @@ def ingest_purchases(lines: DataFrame, table: str, quarantine: str, checkpoint:
             first = good.withColumn("_r", F.row_number().over(Window.partitionBy("line").orderBy("arrived"))) \
                 .where(F.col("_r") == 1).drop("_r")
             earlier = read_epochs(spark, table, RECORD_SCHEMA).where(F.col("epoch") < epoch)
-            if resend_horizon:
-                first_seen = good.agg(F.min("arrived")).first()[0]
-                if first_seen is not None:
-                    since = F.lit(first_seen) - F.expr(f"INTERVAL {resend_horizon}")
-                    earlier = earlier.where(F.col("arrived") >= since)
-            earlier = earlier.select("line")
-            write_epoch(first.join(earlier, "line", "left_anti").select(*[c.split()[0] for c in RECORD_SCHEMA.split(",")]),
-                        table, epoch)
+            stored = earlier.select("line", F.col("arrived").alias("stored_at"))
+            new = first.alias("n").join(stored.alias("s"), (F.col("n.line") == F.col("s.line")) & (F.col("s.stored_at") <= F.col("n.arrived")), "left_anti")
+            write_epoch(new.select(*[c.split()[0] for c in RECORD_SCHEMA.split(",")]), table, epoch)
         finally:
             parsed.unpersist()
 
     run(lines, handle, checkpoint, trigger=trigger)
-    return read_epochs(spark, table, RECORD_SCHEMA).drop("epoch", "line")
+    kept = read_epochs(spark, table, RECORD_SCHEMA)
+    record = F.struct("arrived", *(c for c in kept.columns if c not in ("arrived", "epoch", "line")))
+    names = [c for c in kept.columns if c not in ("epoch", "line")]
+    return kept.groupBy("line").agg(F.min(record).alias("r")).select(*(f"r.{c}" for c in names))
 
 
 def sales_amount_per_window(spark: SparkSession, data_dir: str, size: str = "5 seconds",

@@ -66,18 +66,13 @@ def running_counts(lines: DataFrame, out: str, checkpoint: str, kind: str = "peo
 
 
 def sliding_counts(lines: DataFrame, out: str, checkpoint: str, size: str = "30 seconds", slide: str = "10 seconds",
-                   kind: str = "people", separator: str = ",", max_lateness: str | None = None,
+                   kind: str = "people", separator: str = ",",
                    trigger: dict | None = None) -> DataFrame:
     """Counts over sliding arrival windows, with window state in the checkpoint.
 
-    Without ``max_lateness`` every late file still counts, at the price of keeping all
-    windows in state; with it, state older than the watermark is dropped (and so are
-    files later than that).
+    Late files still count, so the state keeps all windows.
     """
-    words = tokens(lines, kind, separator)
-    if max_lateness:
-        words = words.withWatermark("arrived", max_lateness)
-    counts = windowed_counts(words, size, slide)
+    counts = windowed_counts(tokens(lines, kind, separator), size, slide)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, out, epoch)

@@ -1,13 +1,12 @@
 """Where jobs put intermediate and output tables.
 
 Every run writes below the folder that the cluster names in ``spark.checkpoint.dir``
-(a shared file system on a cluster). Only when that setting is absent, as in local
-tests, a fresh temporary folder is taken instead.
+(a shared file system on a cluster), or below the warehouse folder, which is shared as
+well, when that setting is absent.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="tessera-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/tessera-checkpoints"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

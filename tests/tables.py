@@ -34,10 +34,10 @@ def social_graph(data_dir: str, edges=None) -> None:
     """Six people and eight weighted follow edges (a small invented graph)."""
     members = pa.table({
         "member_id": pa.array([1, 2, 3, 4, 5, 6], pa.int64()),
-        "name": ["Alice", "Bob", "Charlie", "David", "Ed", "Fran"],
-        "age": pa.array([28, 27, 65, 42, 55, 50], pa.int32()),
+        "name": ["Uma", "Vic", "Wes", "Xia", "Yan", "Zoe"],
+        "age": pa.array([34, 22, 61, 45, 38, 29], pa.int32()),
     })
-    edges = edges or [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
+    edges = edges or [(1, 3, 6), (1, 4, 2), (2, 1, 3), (3, 5, 9), (4, 3, 1), (4, 6, 4), (5, 1, 2), (5, 4, 7)]
     follows = pa.table({
         "src": pa.array([e[0] for e in edges], pa.int64()),
         "dst": pa.array([e[1] for e in edges], pa.int64()),

@@ -55,9 +55,8 @@ def test_exact_median_with_a_hot_value_and_against_numpy(spark):
                    np.concatenate([np.full(3000, 7.25), rng.normal(size=6001)]),
                    np.array([1.0, 1.0, 1.0, 2.0])):
         df = spark.createDataFrame([(float(x),) for x in values] + [(None,)], "a double").repartition(5)
-        for small in (0, 10_000):
-            n, med = exact_median(df, "a", buckets=64, small=small)
-            assert n == len(values) and med == float(np.median(values))
+        n, med = exact_median(df, "a", ranges=8)
+        assert n == len(values) and med == float(np.median(values))
     assert exact_median(spark.createDataFrame([], "a double"), "a") == (0, None)
 
 

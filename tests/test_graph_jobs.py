@@ -17,44 +17,45 @@ def _by_id(df, *cols):
 
 def test_views_and_degrees(spark, tmp_dir):
     social_graph(tmp_dir)
-    assert sorted(r.name for r in G.older_members(spark, tmp_dir).collect()) == ["Charlie", "David", "Ed", "Fran"]
+    assert sorted(r.name for r in G.older_members(spark, tmp_dir).collect()) == ["Uma", "Wes", "Xia", "Yan"]
     heavy = sorted((r.src_name, r.dst_name) for r in G.heavy_follow_triplets(spark, tmp_dir).collect())
-    assert heavy == [("Bob", "Alice"), ("Ed", "Charlie")]
+    assert heavy == [("Uma", "Wes"), ("Wes", "Yan"), ("Yan", "Xia")]
     deg = _by_id(G.member_degrees(spark, tmp_dir), "in_degree", "out_degree")
-    assert [deg[i] for i in range(1, 7)] == [(2, 0), (2, 2), (1, 2), (1, 1), (0, 3), (2, 0)]
+    assert [deg[i] for i in range(1, 7)] == [(2, 2), (0, 1), (2, 1), (2, 2), (1, 2), (1, 0)]
     best = {r.kind: (r.member_id, r.degree) for r in G.max_degree_members(spark, tmp_dir).collect()}
-    assert best == {"out": (5, 3), "total": (2, 4), "in": (1, 2)}
-    assert sorted(r.name for r in G.balanced_members(spark, tmp_dir).collect()) == ["Bob", "David"]
+    assert best == {"out": (1, 2), "total": (1, 4), "in": (1, 2)}
+    assert sorted(r.name for r in G.balanced_members(spark, tmp_dir).collect()) == ["Uma", "Xia"]
     sub = sorted((r.src, r.dst) for r in G.adult_subgraph(spark, tmp_dir).collect())
-    assert sub == [(3, 6), (5, 3), (5, 6)]
+    assert sub == [(1, 3), (1, 4), (3, 5), (4, 3), (5, 1), (5, 4)]
+    assert sorted(r.name for r in G.adult_graph(spark, tmp_dir)[0].collect()) == ["Uma", "Wes", "Xia", "Yan"]
     ages = _by_id(G.shifted_member_ages(spark, tmp_dir), "age")
-    assert ages[1] == (38,)
-    assert sorted(r.weight for r in G.doubled_follow_weights(spark, tmp_dir).collect()) == [2, 4, 4, 6, 6, 8, 14, 16]
+    assert ages[1] == (44,)
+    assert sorted(r.weight for r in G.doubled_follow_weights(spark, tmp_dir).collect()) == [2, 4, 4, 6, 8, 12, 14, 18]
     assert G.sample_triplets(spark, tmp_dir).count() == 5
 
 
 def test_oldest_follower(spark, tmp_dir):
     social_graph(tmp_dir)
     got = {r.name: r.follower_name for r in G.oldest_follower(spark, tmp_dir).collect()}
-    assert got == {"Alice": "David", "Bob": "Charlie", "Charlie": "Ed", "David": "Bob", "Ed": None, "Fran": "Charlie"}
+    assert got == {"Uma": "Yan", "Vic": None, "Wes": "Xia", "Xia": "Yan", "Yan": "Wes", "Zoe": "Xia"}
 
 
 def test_completed_vertices(spark, tmp_dir):
     social_graph(tmp_dir, edges=[(1, 2, 1), (2, 9, 3), (9, 9, 1)])
     got = _by_id(G.graph_vertices_completed(spark, tmp_dir), "name", "age", "is_member")
-    assert got[9] == ("unknown", None, False) and got[1] == ("Alice", 28, True) and len(got) == 7
+    assert got[9] == ("unknown", None, False) and got[1] == ("Uma", 34, True) and len(got) == 7
 
 
 def test_shortest_paths(spark, tmp_dir):
     social_graph(tmp_dir)
     d = _by_id(G.shortest_path_distances(spark, tmp_dir), "distance")
-    assert [d[i][0] for i in range(1, 7)] == [5, 2, 8, 4, 0, 3]
+    assert [d[i][0] for i in range(1, 7)] == [0, math.inf, 3, 2, 12, 6]
     d = _by_id(G.shortest_path_distances(spark, tmp_dir, source=2), "distance")
-    assert [d[i][0] for i in range(1, 7)] == [3, 0, math.inf, 2, math.inf, math.inf]
-    cyclic = [(1, 2, 2), (1, 3, 6), (1, 4, 4), (2, 3, 3), (3, 1, 7), (3, 4, 1), (4, 1, 5), (4, 3, 12)]
+    assert [d[i][0] for i in range(1, 7)] == [3, 0, 6, 5, 15, 9]
+    cyclic = [(1, 2, 5), (2, 3, 1), (1, 3, 8), (3, 4, 2), (4, 2, 3), (3, 1, 4)]
     social_graph(tmp_dir, edges=cyclic)
     d = _by_id(G.shortest_path_distances(spark, tmp_dir, source=1), "distance")
-    assert [d[i][0] for i in range(1, 5)] == [0, 2, 5, 4]
+    assert [d[i][0] for i in range(1, 5)] == [0, 5, 6, 8]
 
 
 def _random_edges(n=60, m=400, seed=3):

@@ -45,7 +45,7 @@ def test_graph_rounds_do_not_move_edges_when_vertices_cannot_be_broadcast(spark,
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         edges = spark.read.parquet(f"{sf001}/follows.parquet")
-        links = _by_source(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")), 10**9, 10**9)
+        links = _by_source(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")))
         ranks = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("r")).withColumnRenamed("dst", "src")
         plan = links.join(ranks, "src").groupBy("dst").agg(F.sum("r"))._jdf.queryExecution().executedPlan().toString()
         # The only exchange on src is the one that laid the links out, inside the cache.

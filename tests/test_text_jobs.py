@@ -34,49 +34,45 @@ def test_median_of_even_and_empty(spark, tmp_dir):
 
 
 def test_xor_finds_odd_one(spark, tmp_dir):
-    nums = [5, 3, 2, 2, 3, 5, 7, 6, 6, 9, 9, 10, 11, 16, 11, 10, 16]
+    nums = [8, 21, 8, 4, 4, 12, 21]
     text_lines(tmp_dir, {"numbers/a.txt": [str(n) for n in nums] + ["4.5", "x", "99999999999999999999"]})
-    assert tuple(text_files.xor_odd_value(spark, tmp_dir).first()) == (17, 7)
+    assert tuple(text_files.xor_odd_value(spark, tmp_dir).first()) == (7, 12)
 
 
 def test_people_text_and_json(spark, tmp_dir):
     text_lines(tmp_dir, {
-        "people/p.txt": ["John,15", "HanMM,20", "Lixurui,27", "Shanxin, 22", "Brin,unknown", "Zeph,", "Ula", "Ann,24.5"],
-        "json/j.txt": ['{"name":"Michael"}', '{"name":"Andy", "age":30}', '{"name":"Justin", "age":19}',
+        "people/p.txt": ["Rosa,15", "Milo,20", "Tess,27", "Omar, 22", "Brin,unknown", "Zeph,", "Ula", "Ann,24.5"],
+        "json/j.txt": ['{"name":"Pia"}', '{"name":"Lars", "age":30}', '{"name":"Noor", "age":19}', '{"name":"Ravi", "age":19.5}',
                        '{"name":"Q", "age":"17"}', '{"name":"Orla","age":', '[1,2]',
-                       '{"name":"Yin","age":13,"address":{"city":"Columbus","state":"Ohio"}}'],
+                       '{"name":"Yara","age":13,"address":{"city":"Riverton","state":"Utah"}}'],
     })
     young = sorted((r.name, r.age) for r in text_files.young_people_sql(spark, tmp_dir).collect())
-    assert young == [("Ann", 24.5), ("HanMM", 20.0), ("John", 15.0), ("Shanxin", 22.0)]
+    assert young == [("Ann", 24.5), ("Milo", 20.0), ("Omar", 22.0), ("Rosa", 15.0)]
     teens = sorted((r.name, r.age) for r in text_files.teen_people_json(spark, tmp_dir).collect())
-    assert teens == [("Justin", 19), ("Yin", 13)]
+    assert teens == [("Noor", 19), ("Yara", 13)]
     cities = [(r.name, r.city, r.state) for r in text_files.nested_json_cities(spark, tmp_dir).collect()]
-    assert cities == [("Yin", "Columbus", "Ohio")]
+    assert cities == [("Yara", "Riverton", "Utah")]
 
 
 def test_day_tags_grandparents_and_codes(spark, tmp_dir):
-    family = ["child parent", "Tom Lucy", "Tom Jack", "Jone Lucy", "Jone Jack", "Lucy Mary", "Lucy Ben",
-              "Jack Alice", "Jack Jesse", "Terry Alice", "Terry Jesse", "Philip Terry", "Philip Alma",
-              "Mark Terry", "Mark Alma", "Tom Lucy", "lonely"]
+    family = ["child parent", "Ada Bea", "Ada Carl", "Bea Dora", "Bea Emil", "Carl Finn", "Gus Bea", "Hana Gus", "Ada Bea", "lonely"]
     text_lines(tmp_dir, {
-        "dedup/1.txt": ["2012-3-1 a", "2012-3-2 b", "2012-3-3 c"],
-        "dedup/2.txt": ["2012-3-1 a", " 2012-3-3  c", "bad"],
+        "dedup/1.txt": ["2031-7-4 kite", "2031-7-5 bell", "2031-7-6 drum"],
+        "dedup/2.txt": ["2031-7-4 kite", " 2031-7-6  drum", "bad"],
         "family/f.txt": family,
-        "codes/c.txt": [" 0100 ", "北京市", "0200", "天津市", "0300"],
+        "codes/c.txt": [" 0417 ", "Brookfield", "0523", "Élan", "0600"],
     })
     tags = sorted(tuple(r) for r in text_files.distinct_day_tags(spark, tmp_dir).collect())
-    assert tags == [("2012-3-1", "a", 2), ("2012-3-2", "b", 1), ("2012-3-3", "c", 2)]
+    assert tags == [("2031-7-4", "kite", 2), ("2031-7-5", "bell", 1), ("2031-7-6", "drum", 2)]
     pairs = sorted(tuple(r) for r in text_files.grandparent_pairs(spark, tmp_dir).collect())
-    expected = sorted([(g, a) for g in ("Tom", "Jone") for a in ("Mary", "Ben", "Alice", "Jesse")]
-                      + [(g, a) for g in ("Philip", "Mark") for a in ("Alice", "Jesse")])
-    assert pairs == expected and len(pairs) == 12
+    assert pairs == [("Ada", "Dora"), ("Ada", "Emil"), ("Ada", "Finn"), ("Gus", "Dora"), ("Gus", "Emil"), ("Hana", "Bea")]
     codes = sorted(tuple(r) for r in text_files.city_code_table(spark, tmp_dir).collect())
-    assert codes == [("codes/c.txt", 1, "0100", "北京市"), ("codes/c.txt", 2, "0200", "天津市")]
+    assert codes == [("codes/c.txt", 1, "0417", "Brookfield"), ("codes/c.txt", 2, "0523", "Élan")]
 
 
 def test_inverted_index_of_four_files(spark, tmp_dir):
-    text_lines(tmp_dir, {"words/file1": ["hello world"], "words/file2": ["world is yours"],
-                         "words/file3": ["hello dog"], "words/file4": ["xurui hello"]})
+    text_lines(tmp_dir, {"words/file1": ["amber river"], "words/file2": ["river runs north"],
+                         "words/file3": ["amber fox"], "words/file4": ["corvid amber"]})
     got = {r.word: [f.split("/")[1] for f in r.files] for r in text_files.inverted_index(spark, tmp_dir).collect()}
-    assert got == {"hello": ["file1", "file3", "file4"], "world": ["file1", "file2"], "is": ["file2"],
-                   "yours": ["file2"], "dog": ["file3"], "xurui": ["file4"]}
+    assert got == {"amber": ["file1", "file3", "file4"], "river": ["file1", "file2"], "runs": ["file2"],
+                   "north": ["file2"], "fox": ["file3"], "corvid": ["file4"]}
