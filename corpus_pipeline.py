@@ -40,7 +40,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes token files and lists their documents with the place and number of their ids."""
     path = run_dir(spark, "corpus-tokens")
-    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # The workers still hold memory from the stages before, so they remember less.
+    token_files.write_token_files(docs, path, tokenizer, end_id=2, remembered=100_000)
     return token_files.describe_token_files(spark, path)
 
 

@@ -31,8 +31,6 @@ from tessera.llm.simple8b import pack, unpack
 BLOCK = 1 << 15
 #: Ids in a chunk, unless a single document has more.
 CHUNK = 1 << 20
-#: Pieces of text whose ids a task remembers.
-CACHE = 700_000
 
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once as long as it is remembered.
@@ -42,9 +40,10 @@ class PieceEncoder:
     other white space is encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int):
         from tokenizers import Tokenizer
 
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.opening: dict[str, bytes | None] = {}
         self.following: dict[str, bytes | None] = {}
@@ -66,8 +65,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids, as little-endian unsigned 32-bit integers."""
-        if len(self.following) + len(self.opening) > CACHE:  # frequent pieces were met first
-            self.opening, self.following = {}, dict(islice(self.following.items(), CACHE // 2))
+        if len(self.following) + len(self.opening) > self.remembered:  # frequent pieces were met first
+            self.opening, self.following = {}, dict(islice(self.following.items(), self.remembered // 2))
         cut = [text.split(" ") for text in texts]
         first = [pieces.pop(0) for pieces in cut]
         self._learn(self.opening, set(first), "")
@@ -82,9 +81,9 @@ class PieceEncoder:
 
 
 @lru_cache(1)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
+def _encoder(tokenizer_json: str, remembered: int) -> PieceEncoder:
     """One per worker process, so that later tasks know the pieces of earlier ones."""
-    return PieceEncoder(tokenizer_json)
+    return PieceEncoder(tokenizer_json, remembered)
 
 
 def _chunk(shard: int, first: int, doc_ids: list, ids: list[bytes]) -> dict:
@@ -96,12 +95,15 @@ def _chunk(shard: int, first: int, doc_ids: list, ids: list[bytes]) -> dict:
             "words": join(0), "block_words": at(0), "escapes": join(1), "block_escapes": at(1)}
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+                      remembered: int = 1_000_000) -> None:
     """Encodes whole texts and writes them to a new folder in ascending ``id_col``.
 
     ``tokenizer`` is the path of a byte-level tokenizer file of the ``tokenizers`` library,
     readable on the driver. Every document ends with ``end_id``; a null text has only that.
     Null ids come first; rows with equal ids follow each other in the order of their texts.
+    ``remembered`` is the number of distinct pieces of text whose ids a worker keeps, at some
+    200 bytes each; fewer take less memory and more time.
     Special tokens spelled out in a text get their ids, as the library does by default.
     """
     spark = docs.sparkSession
@@ -113,7 +115,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
               "block_words array<int>, escapes binary, block_escapes array<int>")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, first = _encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, shard, first = _encoder(definition.value, remembered), TaskContext.get().partitionId(), 0
         held_ids: list = []
         held: list[bytes] = []
         size, arrow = 0, None
