@@ -14,6 +14,7 @@ Shards follow each other in ascending document id.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -41,6 +42,7 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer_json: str, remembered: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
         self.remembered = remembered
@@ -50,8 +52,8 @@ class PieceEncoder:
         self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(texts), 10_000):
-            for found in self.tokenizer.encode_batch(texts[i : i + 10_000], add_special_tokens=False):
+        for i in range(0, len(texts), 1000):
+            for found in self.tokenizer.encode_batch(texts[i : i + 1000], add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
     def _learn(self, known: dict[str, bytes | None], pieces: set[str], prefix: str) -> None:
@@ -128,8 +130,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
                 ("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(batch.schema.field("id").type)),
                 ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("block_words", pa.list_(pa.int32())),
                 ("escapes", pa.binary()), ("block_escapes", pa.list_(pa.int32()))])
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
+            for i in range(0, len(batch), 200):
+                part = batch.slice(i, 200)
                 for doc, ids in zip(part.column("id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True):
                     held_ids.append(doc)
                     held.append(ids + end)
