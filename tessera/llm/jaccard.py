@@ -107,6 +107,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     together = Window.partitionBy("shingle")
     prefixes = (rows.select("text").mapInArrow(first_shingles, "shingle long, key long, n long, short boolean")
+                .repartition("shingle")  # one shuffle serves the grouping and the windows below
                 .groupBy("shingle", "key").agg(F.first("n").alias("n"), F.first("short").alias("short")))
     groups = materialize(
         prefixes.withColumns({"least": F.min("key").over(together), "most": F.max("key").over(together), "meet": F.bool_or("short").over(together)})
