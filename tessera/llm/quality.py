@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.words import release_memory
+
 #: Bytes of a passage.
 PASSAGE = 400
 #: Bytes of text encoded at once.
@@ -148,6 +150,8 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text"
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0), *(held.value.score(x, first) for x, first in passages(texts))]))
+        scores = np.concatenate([np.empty(0), *(held.value.score(x, first) for x, first in passages(texts))])
+        release_memory()
+        return pa.array(scores)
 
     return docs.withColumn(into, score(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.simple8b import pack, unpack
+from tessera.llm.words import release_memory, small_batches
 
 BLOCK = 1 << 15
 #: Ids in a chunk, unless a single document has more.
@@ -125,22 +126,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         def flush() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([_chunk(shard, first, held_ids, held)], schema=arrow)
 
-        for batch in batches:
+        for batch in small_batches(batches, 200):
             arrow = arrow or pa.schema([
                 ("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(batch.schema.field("id").type)),
                 ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("block_words", pa.list_(pa.int32())),
                 ("escapes", pa.binary()), ("block_escapes", pa.list_(pa.int32()))])
-            for i in range(0, len(batch), 200):
-                part = batch.slice(i, 200)
-                for doc, ids in zip(part.column("id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True):
-                    held_ids.append(doc)
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= CHUNK:
-                        yield flush()
-                        first, size, held_ids, held = first + size, 0, [], []
+            for doc, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
+                held_ids.append(doc)
+                held.append(ids + end)
+                size += len(ids) // 4 + 1
+                if size >= CHUNK:
+                    yield flush()
+                    first, size, held_ids, held = first + size, 0, [], []
         if held:
             yield flush()
+            held = []
+        release_memory()
 
     (rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
      .mapInArrow(encode, schema).write.mode("errorifexists").parquet(path))

@@ -7,6 +7,7 @@ so tasks on different machines agree.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,11 +18,22 @@ WHITE = b" \t\n\v\f\r"
 #: Bytes of text hashed at once; a longer document is taken on its own.
 CHUNK = 1 << 20
 
+
+def release_memory() -> None:
+    """Gives freed memory back to the system, as a Python worker lives on for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what a task derives from a batch stays small."""
     for batch in batches:
         for i in range(0, len(batch), rows):
             yield batch.slice(i, rows)
+        del batch
+        release_memory()
 
 
 _rng = np.random.default_rng(20240229)
