@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.words import hashed_words, mix, small_batches
+from tessera.llm.words import hashed_words, mix, release_memory, small_batches
 from tessera.workspace import materialize, run_dir
 
 #: A shingle of this many documents is common; so many of the most common ones are put last.
@@ -49,8 +49,7 @@ def _key(hashes: np.ndarray) -> np.ndarray:
     return mix(np.add.reduce(mix(hashes), keepdims=True) + np.uint64(len(hashes))).view(np.int64)
 
 
-def _similar(a: bytes, b: bytes, percent: int) -> bool:
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     enough = lambda common: 100 * common >= percent * (len(x) + len(y) - common)
     if not enough(min(len(x), len(y))):
         return False
@@ -70,19 +69,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark, threshold = docs.sparkSession, percent / 100
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    signed = rows.withColumn("sign", F.xxhash64("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = [(len(s), _key(s)[0] if len(s) else None) for s in shingle_sets(batch.column("text"), shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, pa.int64()) for c in zip(*found, strict=True))], ["id", "n", "key"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("sign"), *(pa.array(c, pa.int64()) for c in zip(*found, strict=True))],
+                                             ["id", "sign", "n", "key"])
 
     def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2500):
             hashes, n = np.unique(np.concatenate([*shingle_sets(batch.column("text"), shingle)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
-    sets = materialize(rows.mapInArrow(describe, f"id {id_type}, n long, key long"), run_dir(spark, "shingle-sets"))
+    sets = materialize(signed.mapInArrow(describe, f"id {id_type}, sign long, n long, key long"), run_dir(spark, "shingle-sets"))
     found = (rows.select("text").mapInArrow(count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= COMMON).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toArrow())
     common = spark.sparkContext.broadcast(np.sort(found["shingle"].to_numpy().view(np.uint64)))
@@ -113,25 +114,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         prefixes.withColumns({"least": F.min("key").over(together), "most": F.max("key").over(together), "meet": F.bool_or("short").over(together)})
         .where("least < most and meet").select("shingle", "key", "n", "short"), run_dir(spark, "shingle-groups"))
 
-    # The shingles of each set that has to be compared, from the first document that has it.
-    owners = sets.join(groups.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id"))
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = [*shingle_sets(batch.column("text"), shingle)]
-            same = [i for i, (s, key) in enumerate(zip(found, batch.column("key").to_pylist(), strict=True)) if len(s) and _key(s)[0] == key]
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(same, pa.int64())), pa.array([found[i].tobytes() for i in same], pa.binary())], ["key", "hashes"])
-
-    hashes = materialize(rows.join(owners, "id").select("key", "text").mapInArrow(full_sets, "key long, hashes binary")
-                         .groupBy("key").agg(F.first("hashes").alias("hashes")), run_dir(spark, "shingle-hashes"))
+    # Each set that has to be compared is known by the first document that has it.
+    owners = materialize(sets.join(groups.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct("id", "sign")).alias("o"))
+                         .select("key", "o.id", "o.sign"), run_dir(spark, "shingle-owners"))
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([_similar(x.as_buffer(), y.as_buffer(), percent) for x, y in zip(a, b, strict=True)])
+        out, held, known = [], None, None
+        for i in range(len(a)):
+            if known is None or b[i] != held:  # pairs arrive in the order of b
+                held = b[i]
+                known = next(shingle_sets(b.slice(i, 1), shingle))
+            out.append(_similar(next(shingle_sets(a.slice(i, 1), shingle)), known, percent))
+        release_memory()
+        return pa.array(out, pa.bool_())
 
     def linked(pairs: DataFrame) -> DataFrame:
-        side = lambda name: hashes.select(F.col("key").alias(name), F.col("hashes").alias(f"{name}_hashes"))
-        return materialize(pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(similar("a_hashes", "b_hashes")).select("a", "b"),
+        pairs = materialize(pairs.distinct(), run_dir(spark, "close-sets"))
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        texts = (signed.join(owners.join(paired, "key", "left_semi"), ["id", "sign"])
+                 .groupBy("key").agg(F.first("text").alias("text")))  # a repeated row counts once
+        side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"{name}_text"))
+        return materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(similar("a_text", "b_text")).select("a", "b"),
                            run_dir(spark, "similar-sets"))
 
     def with_roots(links: DataFrame | None) -> DataFrame:
