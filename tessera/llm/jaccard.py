@@ -27,8 +27,8 @@ from tessera.workspace import materialize, run_dir
 
 #: A shingle of this many documents is common; so many of the most common ones are put last.
 COMMON, MOST_COMMON = 20, 1_000_000
-#: Coordinates of the points that bound the overlap.
-DIMENSIONS = 64
+#: Coordinates of the points that bound the overlap, a byte each.
+DIMENSIONS = 256
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -49,14 +49,15 @@ def _key(hashes: np.ndarray) -> np.ndarray:
     return mix(np.add.reduce(mix(hashes), keepdims=True) + np.uint64(len(hashes))).view(np.int64)
 
 
-def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    enough = lambda common: 100 * common >= percent * (len(x) + len(y) - common)
-    if not enough(min(len(x), len(y))):
-        return False
-    points = [np.bincount((h >> np.uint64(58)).astype(np.int64), minlength=DIMENSIONS) for h in (x, y)]
-    if not enough(int(np.minimum(*points).sum())):
-        return False
-    return bool(enough(len(x) + len(y) - len(np.union1d(x, y))))
+def _point(hashes: np.ndarray) -> bytes:
+    return np.minimum(np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=DIMENSIONS), 255).astype(np.uint8).tobytes()
+
+
+def _most_common(a: pa.Array, b: pa.Array, a_n: np.ndarray, b_n: np.ndarray) -> np.ndarray:
+    """The most shingles that each pair of sets can share, from their points and sizes."""
+    x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, DIMENSIONS) for side in (a, b))
+    beyond = [n - side.sum(1, dtype=np.int64) for n, side in ((a_n, x), (b_n, y))]  # what did not fit into the bytes
+    return np.minimum(x, y).sum(1, dtype=np.int64) + np.minimum(*beyond)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -74,16 +75,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [(len(s), _key(s)[0] if len(s) else None) for s in shingle_sets(batch.column("text"), shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("sign"), *(pa.array(c, pa.int64()) for c in zip(*found, strict=True))],
-                                             ["id", "sign", "n", "key"])
+            n, keys, points = zip(*((len(s), _key(s)[0] if len(s) else None, _point(s)) for s in shingle_sets(batch.column("text"), shingle)), strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("sign"), pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(points)],
+                                             ["id", "sign", "n", "key", "point"])
 
     def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2500):
             hashes, n = np.unique(np.concatenate([*shingle_sets(batch.column("text"), shingle)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
-    sets = materialize(signed.mapInArrow(describe, f"id {id_type}, sign long, n long, key long"), run_dir(spark, "shingle-sets"))
+    sets = materialize(signed.mapInArrow(describe, f"id {id_type}, sign long, n long, key long, point binary"), run_dir(spark, "shingle-sets"))
     found = (rows.select("text").mapInArrow(count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= COMMON).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toArrow())
     common = spark.sparkContext.broadcast(np.sort(found["shingle"].to_numpy().view(np.uint64)))
@@ -115,8 +116,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("least < most and meet").select("shingle", "key", "n", "short"), run_dir(spark, "shingle-groups"))
 
     # Each set that has to be compared is known by the first document that has it.
-    owners = materialize(sets.join(groups.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct("id", "sign")).alias("o"))
-                         .select("key", "o.id", "o.sign"), run_dir(spark, "shingle-owners"))
+    owners = materialize(sets.join(groups.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct("id", "sign", "n", "point")).alias("o"))
+                         .select("key", "o.*"), run_dir(spark, "shingle-owners"))
+
+    enough = lambda common, a, b: 100 * common >= percent * (a + b - common)
+
+    @F.arrow_udf("boolean")
+    def close(a: pa.Array, b: pa.Array, a_n: pa.Array, b_n: pa.Array) -> pa.Array:
+        a_n, b_n = a_n.to_numpy(), b_n.to_numpy()
+        return pa.array(enough(_most_common(a, b, a_n, b_n), a_n, b_n))
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -125,12 +133,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             if known is None or b[i] != held:  # pairs arrive in the order of b
                 held = b[i]
                 known = next(shingle_sets(b.slice(i, 1), shingle))
-            out.append(_similar(next(shingle_sets(a.slice(i, 1), shingle)), known, percent))
+            other = next(shingle_sets(a.slice(i, 1), shingle))
+            out.append(enough(len(other) + len(known) - len(np.union1d(other, known)), len(other), len(known)))
         release_memory()
         return pa.array(out, pa.bool_())
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.distinct(), run_dir(spark, "close-sets"))
+        end = lambda name: owners.select(F.col("key").alias(name), F.col("point").alias(f"{name}_point"), F.col("n").alias(f"{name}_n"))
+        pairs = materialize(pairs.distinct().join(end("a"), "a").join(end("b"), "b")
+                            .where(close("a_point", "b_point", "a_n", "b_n")).select("a", "b"), run_dir(spark, "close-sets"))
         paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         texts = (signed.join(owners.join(paired, "key", "left_semi"), ["id", "sign"])
                  .groupBy("key").agg(F.first("text").alias("text")))  # a repeated row counts once
