@@ -203,3 +203,11 @@ def test_conversations_follow_quotes(spark):
            for r in conversations.build_conversations(spark.createDataFrame(mails, "message_id long, role string, text string")).collect()}
     assert got == {1: (1, 0, None, "Where is the key?\nI looked."), 2: (1, 1, 1, "Under the mat."), 3: (1, 2, 2, "Thanks."),
                    4: (4, 0, None, "Other matter"), 5: (5, 0, None, None), 6: (6, 0, None, "")}
+
+
+def test_replies_stay_in_their_copy_of_a_chat(spark):
+    # Made-up chats: three copies of one, whose lines also occur alone in between.
+    chat = ["Is it open?\nThanks.", "> Is it open?\n> Thanks.\nYes.\nThanks.", ">> Is it open?\n>> Thanks.\n> Yes.\n> Thanks.\nGood."]
+    mails = [(10 * copy + i, "user", text) for copy in range(3) for i, text in enumerate([*chat, "Thanks.", "Is it open?", "> Yes.\nSure?"])]
+    links = conversations.link_quotations(spark.createDataFrame(mails, "message_id long, role string, text string").repartition(4))
+    assert dict(map(tuple, links.collect())) == {10 * copy + i: 10 * copy + parent for copy in range(3) for i, parent in ((1, 0), (2, 1), (5, 1))}
