@@ -43,12 +43,19 @@ class Block:
     text: str
     parent: int
     score: float
+    article: int  # number of the outermost article around it, or 0
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The blocks of text of a page in order, with their parent element and classifier score."""
+    """The blocks of text of a page in order, with their parent element and classifier score.
+
+    An article may stand in a form or a marked box that holds the whole page. What speaks against
+    the surroundings of the longest article therefore counts against no article; others pay only
+    for what theirs have beyond that, as teasers in a list of related pages do.
+    """
     out: list[Block] = []
-    stack: list[tuple[str, int, float, bool]] = [("", 0, WEIGHTS["bias"], False)]  # name, number, score so far, inside an article
+    stack: list[tuple[str, int, float, int]] = [("", 0, WEIGHTS["bias"], 0)]  # name, number, score so far, outermost article
+    around: dict[int, float] = {}  # what speaks against the surroundings of each article
     held: list[str] = []
     linked = number = at = 0
 
@@ -58,7 +65,7 @@ def blocks_of(page: str) -> list[Block]:
         if text:
             score = stack[-1][2] + WEIGHTS["links"] * min(1.0, linked / len(text))
             score += WEIGHTS["long"] * min(1.0, len(text) / 200) + WEIGHTS["sentence"] * (text[-1] in ".!?…。\"”")
-            out.append(Block(text, stack[-2][1] if len(stack) > 1 else 0, score))
+            out.append(Block(text, stack[-2][1] if len(stack) > 1 else 0, score, stack[-1][3]))
         held.clear()
         linked = 0
 
@@ -93,13 +100,23 @@ def blocks_of(page: str) -> list[Block]:
             _, _, score, inside = stack[-1]
             number += 1
             if name in ARTICLE and not inside:
-                score, inside = score + WEIGHTS["article"], True
+                around[number] = score - WEIGHTS["bias"]
+                score, inside = WEIGHTS["bias"] + WEIGHTS["article"], number
             score += WEIGHTS["frame"] * (name in FRAME) + WEIGHTS["header"] * (name == "header" and not inside)
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3])) if match[3] else ""
             if names and name not in ("html", "body", *ARTICLE) and MARKS.search(names):
                 score += WEIGHTS["mark"]
             stack.append((name, number, score, inside))
     close()
+    if any(around.values()):
+        sizes = dict.fromkeys(around, 0)
+        for block in out:
+            if block.article:
+                sizes[block.article] += len(block.text)
+        usual = around[max(sizes, key=sizes.get)]
+        for block in out:
+            if block.article:
+                block.score += min(0.0, around[block.article] - usual)
     return out
 
 

@@ -196,6 +196,14 @@ def test_main_text_of_a_page(spark):
     assert [r.text for r in rows] == ["A & B\nFirst line goes on.\nSecond.", "", "", ""]
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'", "div class='nav-fixed'", "div class='has-sidebar'><form"])
+@pytest.mark.parametrize("name", ["article", "main"])
+def test_main_text_inside_a_wrapper(wrapper, name):
+    page = (f"<body><{wrapper}><nav>All pages of this site.</nav><{name}><p>The first line.</p><div class='share'>Tell your friends.</div>"
+            f"<p>The second line.</p></{name}><aside><article><p>Read this too.</p></article></aside><footer>Imprint.</footer>")
+    assert main_text.main_text(page) == "The first line.\nThe second line."
+
+
 def test_conversations_follow_quotes(spark):
     mails = [(1, "user", "Where is the key?\nI looked."), (2, "helper", "> Where is the key?\nUnder the mat."),
              (3, "user", ">> where is  the key?\n> Under the mat.\nThanks."), (4, "user", "Other matter"), (5, "user", None), (6, "user", "> never said\n")]
