@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -49,6 +49,10 @@ def _key(hashes: np.ndarray) -> np.ndarray:
     return mix(np.add.reduce(mix(hashes), keepdims=True) + np.uint64(len(hashes))).view(np.int64)
 
 
+def _sign(text_col: str) -> Column:
+    return F.xxhash64(F.col(text_col).cast("string"))
+
+
 def _point(hashes: np.ndarray) -> bytes:
     return np.minimum(np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=DIMENSIONS), 255).astype(np.uint8).tobytes()
 
@@ -60,17 +64,16 @@ def _most_common(a: pa.Array, b: pa.Array, a_n: np.ndarray, b_n: np.ndarray) ->
     return np.minimum(x, y).sum(1, dtype=np.int64) + np.minimum(*beyond)
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Groups the documents that are linked, directly or through others, by a similarity of
-    at least ``percent`` hundredths.
+def _first_of_groups(docs: DataFrame, id_col: str, text_col: str, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """(``id``, ``sign``, ``n``, ``first``) for each row: a hash of its text, its number of shingles,
+    and the first document of its group as (``unknown``, ``id``, ``sign``); null without words.
 
-    Returns one row per input row: ``id_col``, ``n_shingles`` and ``component_id``, the smallest
-    id of the group. A text without words, null included, has no shingles and stands alone.
-    Equal texts are always linked. Ids should not be null; a null id never names a group.
+    A document is known by its id and text together, as ids may be null or repeated. Null ids come last.
     """
-    spark, threshold = docs.sparkSession, percent / 100
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    signed = rows.withColumn("sign", F.xxhash64("text"))
+    spark = docs.sparkSession
+    signed = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), _sign(text_col).alias("sign"))
+    rows = signed.select("id", "text")
+    document = [F.col("id").isNull().alias("unknown"), "id", "sign"]
     id_type = rows.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +119,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("least < most and meet").select("shingle", "key", "n", "short"), run_dir(spark, "shingle-groups"))
 
     # Each set that has to be compared is known by the first document that has it.
-    owners = materialize(sets.join(groups.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct("id", "sign", "n", "point")).alias("o"))
+    owners = materialize(sets.join(groups.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct(*document, "n", "point")).alias("o"))
                          .select("key", "o.*"), run_dir(spark, "shingle-owners"))
 
     enough = lambda common, a, b: 100 * common >= percent * (a + b - common)
@@ -143,7 +146,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = materialize(pairs.distinct().join(end("a"), "a").join(end("b"), "b")
                             .where(close("a_point", "b_point", "a_n", "b_n")).select("a", "b"), run_dir(spark, "close-sets"))
         paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        texts = (signed.join(owners.join(paired, "key", "left_semi"), ["id", "sign"])
+        wanted = owners.join(paired, "key", "left_semi").select("key", F.col("id").alias("owner"), F.col("sign").alias("owner_sign"))
+        texts = (signed.join(wanted, F.col("id").eqNullSafe(F.col("owner")) & (F.col("sign") == F.col("owner_sign")))
                  .groupBy("key").agg(F.first("text").alias("text")))  # a repeated row counts once
         side = lambda name: texts.select(F.col("key").alias(name), F.col("text").alias(f"{name}_text"))
         return materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(similar("a_text", "b_text")).select("a", "b"),
@@ -171,19 +175,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")))
     roots = connected_components(links.unionAll(rest))
 
-    named = (sets.where("key is not null").groupBy("key").agg(F.min("id").alias("id")).join(roots.withColumnRenamed("node", "key"), "key", "left")
-             .withColumn("root", F.coalesce("root", "key")))
-    names = named.join(named.groupBy("root").agg(F.min("id").alias("component")), "root").select("key", "component")
-    return sets.join(names, "key", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    named = (sets.where("key is not null").groupBy("key").agg(F.min(F.struct(*document)).alias("first"))
+             .join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")))
+    names = named.select("key", "root").join(named.groupBy("root").agg(F.min("first").alias("first")), "root").select("key", "first")
+    return sets.join(names, "key", "left").select("id", "sign", "n", "first")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Groups the documents that are linked, directly or through others, by a similarity of
+    at least ``percent`` hundredths.
+
+    Returns one row per input row: ``id_col``, ``n_shingles`` and ``component_id``, the smallest
+    id of the group. A text without words, null included, has no shingles and stands alone.
+    Equal texts are always linked. A null id names a group only if all its ids are null.
+    """
+    return _first_of_groups(docs, id_col, text_col, shingle, percent).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    The columns stay the same. Rows that repeat an id are told apart by their text; rows equal
-    in both are copies, of which one stays. Documents without words all stay.
+    The columns stay the same. Rows that repeat an id, or have none, are told apart by their text;
+    rows equal in both are copies, of which one stays. Documents without words all stay.
     """
-    groups = near_duplicates(docs, id_col, text_col, **options).withColumnRenamed(id_col, "its id")
-    kept = groups.where(F.col("`its id`") == F.col("component_id")).select("`its id`").distinct()
-    first = docs.join(kept, F.col(f"`{id_col}`") == F.col("`its id`"), "left_semi")
-    return first.dropDuplicates([id_col])
+    is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("sign") == F.col("first.sign"))
+    kept = (_first_of_groups(docs, id_col, text_col, **options).where(F.col("first").isNull() | is_first)
+            .select(F.col("id").alias("its id"), F.col("sign").alias("its sign")).distinct())
+    signed = docs.withColumn("text sign", _sign(text_col))
+    first = signed.join(kept, F.col(f"`{id_col}`").eqNullSafe(F.col("`its id`")) & (F.col("`text sign`") == F.col("`its sign`")), "left_semi")
+    return first.dropDuplicates([id_col, "text sign"]).drop("text sign")

@@ -83,6 +83,20 @@ def test_near_duplicate_groups_match_brute_force(docs, empty, shingle, percent):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_documents_without_an_id_of_their_own(spark):
+    edited = prose(1, 80).split()
+    edited[40] = "changed"
+    rows = [row(None, prose(1, 80)), row(1, prose(1, 80)), row(2, " ".join(edited)), row(7, prose(2, 50)), row(7, prose(3, 50)), row(7, prose(3, 50)),
+            row(None, prose(4, 50)), row(None, prose(5, 50)), row(None, prose(5, 50) + " end"), row(None, None), row(None, "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = sorted(((r.doc_id, r.component_id) for r in jaccard.near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(None, 1), (1, 1), (2, 1), *[(7, 7)] * 3, *[(None, None)] * 5], key=str)
+    kept = [(r.doc_id, r.text) for r in jaccard.keep_first(docs).collect()]
+    last = [k for k in kept if k[1] and k[1].startswith(prose(5, 50))]
+    assert len(last) == 1
+    assert sorted(kept, key=str) == sorted([(1, rows[1][1]), (7, rows[3][1]), (7, rows[4][1]), (None, rows[6][1]), *last, (None, None), (None, "")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 95)], "a long, b long")
     assert dict(map(tuple, connected_components(links).collect())) == {i: 0 for i in range(1, 41)} | {95: 90}
