@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, jaccard, lattice, main_text, mixing, quality, repeats, simhash, token_files
+from tessera.llm import centroids, decontamination, jaccard, lattice, main_text, mixing, quality, repeats, simhash, token_alignment, token_files, token_ids
 from tessera.sources.tables import read_table
 from tessera.workspace import run_dir
 
@@ -85,3 +85,26 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are 85% alike."""
     return jaccard.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, percent=85)
+
+
+def token_id_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to, as digests."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = token_ids.encode_corpus(docs, tokenizer)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), token_ids.ids_sha256("ids").alias("ids_sha256"),
+                          F.sha2(token_ids.decode_ids(encoded, F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components among forty, and how tight the clusters are."""
+    vectors, clusters = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), k=40, rounds=5, dimensions=64, seed=2)
+    total = clusters.agg(centroids.as_long(F.sum(F.col("inertia").cast("decimal(38,0)"))).alias("inertia"))
+    described = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return (vectors.join(F.broadcast(described.crossJoin(total)), "cluster")  # forty rows
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    tokenizers = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_corpus(read_table(spark, data_dir, "documents"), *tokenizers)
