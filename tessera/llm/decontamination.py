@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name, own_columns
 from tessera.workspace import cut_lineage
 
 #: Words of test items in one automaton. More items are matched in further passes over the documents.
@@ -211,9 +212,9 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", win
     document of which more than ``max_coverage`` of the words are covered is dropped. All
     other documents keep their text to the byte, nulls included.
     """
-    columns = docs.columns
-    found = find_overlaps(docs, items, text_col, window, into="test item overlap")
-    overlap = F.col("`test item overlap`")
+    name = free_name(docs, "test item overlap")
+    found = find_overlaps(docs, items, text_col, window, into=name)
+    overlap = F.col(f"`{name}`")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -224,7 +225,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text", win
     hit = F.when(overlap["n_hit"] > max_words, _text(text_col))
     return (found.where(overlap["n_hit"] <= max_coverage * overlap["n_words"])
             .withColumn(text_col, F.coalesce(cut(hit, overlap["spans"]), F.col(f"`{text_col}`")))
-            .select(*(f"`{c}`" for c in columns)))
+            .select(*own_columns(docs)))
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> str:

@@ -20,7 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from tessera.llm.columns import free_name, own_columns
 from tessera.llm.components import connected_components
 from tessera.llm.words import hashed_words, mix, release_memory, small_batches
 from tessera.workspace import materialize, run_dir
@@ -57,6 +59,12 @@ def _point(hashes: np.ndarray) -> bytes:
     return np.minimum(np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=DIMENSIONS), 255).astype(np.uint8).tobytes()
 
 
+@F.arrow_udf(LongType())
+def _beyond(points: pa.Array, n: pa.Array) -> pa.Array:
+    """How many shingles did not fit into the bytes of a point."""
+    return pa.array(n.to_numpy() - np.frombuffer(b"".join(points.to_pylist()), np.uint8).reshape(-1, DIMENSIONS).sum(1, dtype=np.int64))
+
+
 def _most_common(a: pa.Array, b: pa.Array, a_n: np.ndarray, b_n: np.ndarray) -> np.ndarray:
     """The most shingles that each pair of sets can share, from their points and sizes."""
     x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, DIMENSIONS) for side in (a, b))
@@ -64,6 +72,30 @@ def _most_common(a: pa.Array, b: pa.Array, a_n: np.ndarray, b_n: np.ndarray) ->
     return np.minimum(x, y).sum(1, dtype=np.int64) + np.minimum(*beyond)
 
 
+def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run of rows with the same ``root``: the largest coordinates, and the smallest and largest size, of its sets."""
+    held: tuple | None = None
+    for batch in batches:
+        roots, points = batch.column("root").to_numpy(), np.frombuffer(b"".join(batch.column("point").to_pylist()), np.uint8).reshape(-1, DIMENSIONS)
+        first = np.flatnonzero(np.append(True, roots[1:] != roots[:-1]))
+        tops, least, most, beyond = (f.reduceat(c, first) for f, c in (
+            (np.maximum, points), (np.minimum, batch.column("least").to_numpy()), (np.maximum, batch.column("most").to_numpy()), (np.maximum, batch.column("beyond").to_numpy())))
+        roots = roots[first]
+        if held is not None and held[0][0] == roots[0]:  # goes on from the batch before
+            tops[0], least[0], most[0], beyond[0] = np.maximum(tops[0], held[1][0]), min(least[0], held[2][0]), max(most[0], held[3][0]), max(beyond[0], held[4][0])
+        elif held is not None:
+            yield _box(*held)
+        yield _box(*(c[:-1] for c in (roots, tops, least, most, beyond)))
+        held = tuple(c[-1:] for c in (roots, tops, least, most, beyond))
+    if held is not None:
+        yield _box(*held)
+
+
+def _box(roots: np.ndarray, tops: np.ndarray, least: np.ndarray, most: np.ndarray, beyond: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(roots), pa.array([t.tobytes() for t in tops], pa.binary()), pa.array(least), pa.array(most), pa.array(beyond)],
+                                      ["root", "point", "least", "most", "beyond"])
+
+
 def _first_of_groups(docs: DataFrame, id_col: str, text_col: str, shingle: int = 5, percent: int = 80) -> DataFrame:
     """(``id``, ``sign``, ``n``, ``first``) for each row: a hash of its text, its number of shingles,
     and the first document of its group as (``unknown``, ``id``, ``sign``); null without words.
@@ -129,6 +161,14 @@ def _first_of_groups(docs: DataFrame, id_col: str, text_col: str, shingle: int =
         a_n, b_n = a_n.to_numpy(), b_n.to_numpy()
         return pa.array(enough(_most_common(a, b, a_n, b_n), a_n, b_n))
 
+    @F.arrow_udf("boolean")
+    def may_hold(a: pa.Array, a_least: pa.Array, a_most: pa.Array, a_beyond: pa.Array,
+                 b: pa.Array, b_least: pa.Array, b_most: pa.Array, b_beyond: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, DIMENSIONS) for side in (a, b))
+        common = np.minimum(x, y).sum(1, dtype=np.int64) + np.minimum(a_beyond.to_numpy(), b_beyond.to_numpy())
+        common = np.minimum(common, np.minimum(a_most.to_numpy(), b_most.to_numpy()))
+        return pa.array(enough(common, a_least.to_numpy(), b_least.to_numpy()))
+
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out, held, known = [], None, None
@@ -166,13 +206,33 @@ def _first_of_groups(docs: DataFrame, id_col: str, text_col: str, shingle: int =
                       .select(F.least("key", "before.key").alias("a"), F.greatest("key", "before.key").alias("b")))
         links = more if links is None else links.unionAll(more)
 
-    # What is still apart is compared in full.
-    placed = with_roots(links).withColumn("first_root", F.min("root").over(together))
-    apart, others = placed.where("root != first_root").alias("x"), placed.alias("y")
-    smaller = lambda a, b: ((F.struct(f"{a}.n", f"{a}.key") < F.struct(f"{b}.n", f"{b}.key")) & F.col(f"{a}.short")
-                            & (100 * F.col(f"{a}.n") >= percent * F.col(f"{b}.n")))
-    rest = linked(apart.join(others, "shingle").where(F.col("x.root") != F.col("y.root")).where(smaller("x", "y") | smaller("y", "x"))
-                  .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")))
+    # What is still apart is searched for through the boxes around the linked groups: groups that share a
+    # shingle, then the sets of one with the box of the other, then sets with sets.
+    placed = materialize(with_roots(links), run_dir(spark, "placed-sets"))
+    sets_in = placed.select("key", "root").distinct().join(owners, "key")
+    leaves = materialize(sets_in.select("key", "root", "point", F.col("n").alias("least"), F.col("n").alias("most"), _beyond("point", "n").alias("beyond")), run_dir(spark, "leaves"))
+    box = "root long, point binary, least long, most long, beyond long"
+    nodes = materialize(leaves.drop("key").sortWithinPartitions("root").mapInArrow(_boxes, box)
+                        .repartition("root").sortWithinPartitions("root").mapInArrow(_boxes, box), run_dir(spark, "nodes"))
+
+    def reachable(pairs: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+        """The distinct pairs whose boxes are large enough for similar sets."""
+        end = lambda boxes, name: boxes.toDF(name, *(f"{name}_{c}" for c in ("point", "least", "most", "beyond")))
+        met = pairs.distinct().join(end(a, "a"), "a").join(end(b, "b"), "b")
+        return met.where(may_hold(*(f"{side}_{c}" for side in "ab" for c in ("point", "least", "most", "beyond")))).select("a", "b")
+
+    heads = placed.groupBy("shingle", "root").agg(F.bool_or("short").alias("short"), F.min("n").alias("least"), F.max("n").alias("most"))
+    x, y = heads.alias("x"), heads.alias("y")
+    near = materialize(reachable(
+        x.join(y, "shingle").where((F.col("x.root") < F.col("y.root")) & (F.col("x.short") | F.col("y.short"))
+                                   & (100 * F.col("x.most") >= percent * F.col("y.least")) & (100 * F.col("y.most") >= percent * F.col("x.least")))
+        .select(F.col("x.root").alias("a"), F.col("y.root").alias("b")), nodes, nodes), run_dir(spark, "near-nodes"))
+    members = placed.select("shingle", "key", "root")
+    inner = members.join(near, F.col("root") == F.col("a")).join(heads.select("shingle", F.col("root").alias("b")), ["shingle", "b"]).select(F.col("key").alias("a"), "b")
+    entered = materialize(reachable(inner, leaves.drop("root"), nodes), run_dir(spark, "entered-nodes"))
+    met = (members.join(entered, F.col("key") == F.col("a")).select("shingle", "a", F.col("b").alias("root"))
+           .join(members.withColumnRenamed("key", "b"), ["shingle", "root"]).select("a", "b"))
+    rest = linked(met)
     roots = connected_components(links.unionAll(rest))
 
     named = (sets.where("key is not null").groupBy("key").agg(F.min(F.struct(*document)).alias("first"))
@@ -202,6 +262,7 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("sign") == F.col("first.sign"))
     kept = (_first_of_groups(docs, id_col, text_col, **options).where(F.col("first").isNull() | is_first)
             .select(F.col("id").alias("its id"), F.col("sign").alias("its sign")).distinct())
-    signed = docs.withColumn("text sign", _sign(text_col))
-    first = signed.join(kept, F.col(f"`{id_col}`").eqNullSafe(F.col("`its id`")) & (F.col("`text sign`") == F.col("`its sign`")), "left_semi")
-    return first.dropDuplicates([id_col, "text sign"]).drop("text sign")
+    name = free_name(docs, "text sign")
+    signed = docs.withColumn(name, _sign(text_col))
+    first = signed.join(kept, signed[f"`{id_col}`"].eqNullSafe(kept["`its id`"]) & (signed[f"`{name}`"] == kept["`its sign`"]), "left_semi")
+    return first.dropDuplicates([id_col, name]).select(*own_columns(docs))

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words handed to a tokenizer at once.
 AT_ONCE = 5_000
@@ -99,11 +100,32 @@ def encode_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(ids, np.uint32) if ids else np.empty(0, np.uint32), np.cumsum(np.frombuffer(sizes, np.int64))
 
 
-def encode_texts(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and the bounds of each text among them; every distinct word is encoded once."""
+class WordMemory:
+    """Encodes words and remembers the ids of up to ``limit`` of them, the frequent ones first."""
+
+    def __init__(self, tokenizer, limit: int = 1_000_000):
+        self.tokenizer, self.limit = tokenizer, limit
+        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.large_binary())
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as the bytes of unsigned 32-bit integers."""
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(pc.is_null(at))
+        ids = pa.concat_arrays([self.ids, ragged(*encode_words(self.tokenizer, new))])
+        place = at.fill_null(0).to_numpy().astype(np.int64)
+        place[at.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(self.ids), len(ids))
+        found = ids.take(pa.array(place))
+        kept = len(self.words) if len(ids) <= self.limit else min(len(self.words), self.limit // 2)  # frequent words were met first
+        self.words = pa.concat_arrays([self.words.slice(0, kept), new.slice(0, self.limit - kept)])
+        self.ids = pa.concat_arrays([ids.slice(0, kept), ids.slice(len(ids) - len(new), self.limit - kept)])
+        return found
+
+
+def encode_texts(memory: WordMemory, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts (unsigned, 32 bits) and the bounds of each text among them."""
     words, bounds = cut_words(texts)
     coded = words.dictionary_encode()
-    data, offsets = buffers(ragged(*encode_words(tokenizer, coded.dictionary)).take(coded.indices))
+    data, offsets = buffers(memory.encode(coded.dictionary).take(coded.indices))
     return data.view(np.uint32), offsets[bounds] // 4
 
 

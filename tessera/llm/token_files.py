@@ -14,12 +14,9 @@ Shards follow each other in ascending document id.
 
 from __future__ import annotations
 
-import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,114 +24,69 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.pieces import WordMemory, encode_texts, load_tokenizer, text_blocks
 from tessera.llm.simple8b import pack, unpack
-from tessera.llm.words import release_memory, small_batches
+from tessera.llm.words import release_memory
 
 BLOCK = 1 << 15
 #: Ids in a chunk, unless a single document has more.
 CHUNK = 1 << 20
-
-class PieceEncoder:
-    """Encodes texts piece by piece, each distinct piece once as long as it is remembered.
-
-    Cutting before a single space between two words does not change the ids of a byte-level
-    tokenizer that splits words before their leading space. A text in which a space touches
-    other white space is encoded whole.
-    """
-
-    def __init__(self, tokenizer_json: str, remembered: int):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        from tokenizers import Tokenizer
-
-        self.remembered = remembered
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.opening: dict[str, bytes | None] = {}
-        self.following: dict[str, bytes | None] = {}
-        self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(texts), 1000):
-            for found in self.tokenizer.encode_batch(texts[i : i + 1000], add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
-
-    def _learn(self, known: dict[str, bytes | None], pieces: set[str], prefix: str) -> None:
-        new = pieces.difference(known)
-        known.update((p, None) for p in new if not p or p[0].isspace() or p[-1].isspace())
-        # A mark after a letter is always a piece of its own, so "word," needs only "word".
-        marked = [p for p in new if p[-1:] in (",", ".") and p[-2:-1].isalpha() and not p[0].isspace()]
-        stems = [*new.difference(known, marked).union(p[:-1] for p in marked).difference(known)]
-        known.update(zip(stems, self._ids([prefix + p for p in stems]), strict=True))
-        known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids, as little-endian unsigned 32-bit integers."""
-        if len(self.following) + len(self.opening) > self.remembered:  # frequent pieces were met first
-            self.opening, self.following = {}, dict(islice(self.following.items(), self.remembered // 2))
-        cut = [text.split(" ") for text in texts]
-        first = [pieces.pop(0) for pieces in cut]
-        self._learn(self.opening, set(first), "")
-        self._learn(self.following, set().union(*cut), " ")
-        get, out = self.following.__getitem__, []
-        for text, opening, rest in zip(texts, first, cut, strict=True):
-            try:
-                out.append(b"".join([self.opening[opening], *map(get, rest)]))
-            except TypeError:
-                out.append(next(self._ids([text])))
-        return out
+#: Bytes of text encoded at once.
+AT_ONCE = 16 << 20
 
 
 @lru_cache(1)
-def _encoder(tokenizer_json: str, remembered: int) -> PieceEncoder:
-    """One per worker process, so that later tasks know the pieces of earlier ones."""
-    return PieceEncoder(tokenizer_json, remembered)
+def _memory(definition: str) -> WordMemory:
+    """One per worker process, so that later tasks know the words of earlier ones."""
+    return WordMemory(load_tokenizer(definition))
 
 
-def _chunk(shard: int, first: int, doc_ids: list, ids: list[bytes]) -> dict:
-    values = np.frombuffer(b"".join(ids), "<u4")
+def _chunk(shard: int, first: int, doc_ids: list, ids: list[np.ndarray]) -> dict:
+    values = np.concatenate(ids)
     packed = [pack(values[i : i + BLOCK]) for i in range(0, len(values), BLOCK)]
     at = lambda k: np.cumsum([0, *(len(p[k]) for p in packed)])[:-1].tolist()
     join = lambda k: b"".join(p[k].astype("<u8").tobytes() for p in packed)
-    return {"shard": shard, "first": first, "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in ids],
+    return {"shard": shard, "first": first, "doc_ids": doc_ids, "lengths": [len(x) for x in ids],
             "words": join(0), "block_words": at(0), "escapes": join(1), "block_escapes": at(1)}
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-                      remembered: int = 1_000_000) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encodes whole texts and writes them to a new folder in ascending ``id_col``.
 
     ``tokenizer`` is the path of a byte-level tokenizer file of the ``tokenizers`` library,
     readable on the driver. Every document ends with ``end_id``; a null text has only that.
-    Null ids come first; rows with equal ids follow each other in the order of their texts.
-    ``remembered`` is the number of distinct pieces of text whose ids a worker keeps, at some
-    200 bytes each; fewer take less memory and more time.
+    Null ids come first; rows with equal ids follow each other in an order that depends on their texts only.
+    An empty table gives no documents. A very long text is encoded on its own and has to fit into a task.
     Special tokens spelled out in a text get their ids, as the library does by default.
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    id_type, end = rows.schema["id"].dataType.simpleString(), np.array([end_id], "<u4").tobytes()
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), F.xxhash64(text).alias("sign"))
+    id_type, end = rows.schema["id"].dataType.simpleString(), np.array([end_id], "<u4")
     schema = (f"shard int, first long, doc_ids array<{id_type}>, lengths array<long>, words binary, "
               "block_words array<int>, escapes binary, block_escapes array<int>")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, first = _encoder(definition.value, remembered), TaskContext.get().partitionId(), 0
+        memory, shard, first = _memory(definition.value), TaskContext.get().partitionId(), 0
         held_ids: list = []
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         size, arrow = 0, None
 
         def flush() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([_chunk(shard, first, held_ids, held)], schema=arrow)
 
-        for batch in small_batches(batches, 200):
+        for batch in text_blocks(batches, AT_ONCE):
             arrow = arrow or pa.schema([
                 ("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(batch.schema.field("id").type)),
                 ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("block_words", pa.list_(pa.int32())),
                 ("escapes", pa.binary()), ("block_escapes", pa.list_(pa.int32()))])
-            for doc, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
+            ids, bounds = encode_texts(memory, batch.column("text"))
+            for i, doc in enumerate(batch.column("id").to_pylist()):
                 held_ids.append(doc)
-                held.append(ids + end)
-                size += len(ids) // 4 + 1
+                held.append(np.append(ids[bounds[i] : bounds[i + 1]], end))
+                size += len(held[-1])
                 if size >= CHUNK:
                     yield flush()
                     first, size, held_ids, held = first + size, 0, [], []
@@ -143,7 +95,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             held = []
         release_memory()
 
-    (rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    # The range bounds come from a sample of these columns, so the texts are not among them.
+    (rows.repartitionByRange("id", "sign").sortWithinPartitions("id", "sign", "text")
      .mapInArrow(encode, schema).write.mode("errorifexists").parquet(path))
 
 
