@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, jaccard, jobs, mixing, quality, token_files
+from tessera.llm.columns import free_name, own_columns
 from tessera.sources.tables import read_table
 from tessera.workspace import materialize, run_dir
 
@@ -19,7 +20,8 @@ from tessera.workspace import materialize, run_dir
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that a classifier, trained on the labelled ones among them, calls good."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model, into="quality score").where(F.col("`quality score`") >= jobs.GOOD).select(*docs.columns)
+    score = free_name(docs, "quality score")
+    return quality.score_quality(docs, model, into=score).where(F.col(f"`{score}`") >= jobs.GOOD).select(*own_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +43,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Writes token files and lists their documents with the place and number of their ids."""
     path = run_dir(spark, "corpus-tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    # The workers still hold memory from the stages before, so they remember less.
-    token_files.write_token_files(docs, path, tokenizer, end_id=2, remembered=100_000)
+    token_files.write_token_files(docs, path, tokenizer, end_id=2)
     return token_files.describe_token_files(spark, path)
 
 
