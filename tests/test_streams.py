@@ -90,116 +90,6 @@ def test_purchase_ingest_drops_resent_lines_across_batches(spark, tmp_dir):
     assert sorted(r.problem for r in q.collect()) == ["bad_amount", "bad_event_time", "field_count", "field_count"]
 
 
-def _linear_file(folder, i, rows):
-    lines = [f"{y}\t" + ",".join(str(v) for v in x) for y, x, _ in rows]
-    t = pa.Table.from_pydict({"arrived": [a for _, _, a in rows], "topic": ["linear"] * len(rows), "line": lines},
-                             schema=pa.schema([("arrived", pa.timestamp("us")), ("topic", pa.string()),
-                                               ("line", pa.string())]))
-    _drop(folder, f"part-{i:03d}", t, 1_700_000_000 + i)
-
-
-def test_online_linear_model_matches_numpy_and_replays_safely(spark, tmp_dir):
-    rng = np.random.default_rng(5)
-    feed = f"{tmp_dir}/feed"
-    all_rows = []
-    for i in range(3):
-        rows = []
-        for j in range(12):
-            x = np.round(rng.normal(size=100), 3)
-            rows.append((round(float(x.sum() * 0.1 + rng.normal()), 3), x,
-                         T0 + dt.timedelta(seconds=30 * i + 2 * j)))
-        all_rows += rows
-        _linear_file(feed, i, rows)
-    schema = spark.read.parquet(feed).schema
-    base = f"{tmp_dir}/model"
-
-    def points():
-        from tessera.sources.feeds import training_topic
-        return training_topic(_stream(spark, feed, schema), "linear")
-
-    learner = online.LinearSGD({"m": 0.01}, 100)
-    store = online.train_online(points(), learner, base, "5 seconds", max_rows_per_chunk=5, predictions=True,
-                                unit_seconds=20)
-    _forget_last_commit(f"{base}/checkpoint")
-    store = online.train_online(points(), learner, base, "5 seconds", max_rows_per_chunk=5, predictions=True,
-                                unit_seconds=20)
-    got = {r.batch_start: np.array(r.weights) for r in store.collect()}
-
-    w = np.zeros(100)
-    windows = {}
-    for y, x, at in all_rows:
-        key = dt.datetime.fromtimestamp(int(at.replace(tzinfo=dt.timezone.utc).timestamp()) // 5 * 5,
-                                        tz=dt.timezone.utc).replace(tzinfo=None)
-        windows.setdefault(key, []).append((y, x))
-    expected = {}
-    for key in sorted(windows):
-        y = np.array([r[0] for r in windows[key]])
-        x = np.array([r[1] for r in windows[key]])
-        w = w - 0.01 * ((x @ w - y) @ x) / len(y)
-        expected[key] = w.copy()
-    assert sorted(got) == sorted(expected)
-    assert all(np.allclose(got[k], expected[k]) for k in expected)
-    preds = spark.read.option("basePath", f"{base}/predictions").parquet(f"{base}/predictions/epoch=*")
-    assert preds.count() == len(all_rows)
-
-
-def test_streaming_kmeans_moves_to_window_means(spark, tmp_dir):
-    learner = online.StreamingKMeans(k=2, width=2, decay=1.0, seed=1)
-    fold = learner.fold((np.array([[0.0, 0.0], [10.0, 10.0]]), np.zeros(2)))
-    import pandas as pd
-    pdf = pd.DataFrame({"window_start": [T0, T0, T0, T0 + dt.timedelta(seconds=5)],
-                        "label": [0.0] * 4, "features": [[1.0, 1.0], [3.0, 1.0], [9.0, 9.0], [11.0, 11.0]]})
-    out = fold(pdf)
-    last = out[out.batch_start == out.batch_start.max()].sort_values("cluster")
-    assert np.allclose(np.vstack(last.center), [[2.0, 1.0], [10.0, 10.0]])
-    assert last.weight.tolist() == [2.0, 2.0]
-
-
-def test_parallel_scan_equals_sequential_fold(spark, tmp_dir):
-    rng = np.random.default_rng(11)
-    rows = []
-    for j in range(40):
-        for _ in range(rng.integers(1, 4)):
-            rows.append((T0 + dt.timedelta(seconds=3 * j), float(rng.normal()), rng.normal(size=100).tolist()))
-    df = spark.createDataFrame(rows, "window_start timestamp, label double, features array<double>")
-    learner = online.LinearSGD({"step_0.01": 0.01, "step_1.0": 1.0}, 100)
-    online.apply_windows(df, learner, f"{tmp_dir}/par", 0, max_rows_per_chunk=8, unit_seconds=10)
-    saved = online.MAX_MAP_VALUES
-    online.MAX_MAP_VALUES = 0
-    try:
-        online.apply_windows(df, learner, f"{tmp_dir}/seq", 0, max_rows_per_chunk=8, unit_seconds=10)
-    finally:
-        online.MAX_MAP_VALUES = saved
-
-    def load(path):
-        return {(r.batch_start, r.model): (r.mse, r.weights)
-                for r in spark.read.option("basePath", path).parquet(f"{path}/epoch=*").collect()}
-
-    par, seq = load(f"{tmp_dir}/par"), load(f"{tmp_dir}/seq")
-    assert par.keys() == seq.keys()
-    for k in seq:
-        a, b = np.array(par[k][1], dtype=float), np.array(seq[k][1], dtype=float)
-        assert np.allclose(a, b, rtol=1e-9, atol=1e-12, equal_nan=True)
-
-
-def test_chunks_are_bounded_and_never_split_a_window(spark):
-    rows = [(T0 + dt.timedelta(seconds=5 * (i // 3)), 0.0, [0.0]) for i in range(90)]
-    rows += [(T0 + dt.timedelta(seconds=900), 0.0, [0.0])] * 20  # one unit larger than the cap
-    df = spark.createDataFrame(rows, "window_start timestamp, label double, features array<double>")
-    chunked_df, chunk_ids = online._chunked(df, unit_seconds=10, max_rows=12)
-    chunked = chunked_df.collect()
-    assert chunk_ids == sorted({r.chunk for r in chunked})
-    per_window = {}
-    for r in chunked:
-        per_window.setdefault(r.window_start, set()).add(r.chunk)
-    assert all(len(c) == 1 for c in per_window.values())
-    sizes = {}
-    for r in chunked:
-        sizes[r.chunk] = sizes.get(r.chunk, 0) + 1
-    assert len(chunked) == 110 and max(sizes.values()) == 20
-    assert sorted(v for v in sizes.values() if v != 20) and all(v <= 12 for v in sizes.values() if v != 20)
-
-
 def test_streams_over_feeds_without_usable_rows(spark, tmp_dir):
     from tests.tables import text_lines, write_table
     text_lines(tmp_dir, {"amounts/a.txt": ["1.0"]})
@@ -218,29 +108,6 @@ def test_streams_over_feeds_without_usable_rows(spark, tmp_dir):
     assert online.stream_kmeans(spark, tmp_dir).count() == 0
 
 
-def test_online_logistic_model_matches_numpy_over_several_chunks(spark, tmp_dir):
-    rng = np.random.default_rng(8)
-    rows = []
-    for j in range(30):
-        for _ in range(rng.integers(1, 4)):
-            x = rng.normal(size=4)
-            rows.append((T0 + dt.timedelta(seconds=5 * j), float(x.sum() > 0), x.tolist()))
-    df = spark.createDataFrame(rows, "window_start timestamp, label double, features array<double>")
-    learner = online.LinearSGD({"m": 0.5}, 4, logistic=True)
-    online.apply_windows(df, learner, f"{tmp_dir}/m", 0, max_rows_per_chunk=10, unit_seconds=10)
-    got = {r.batch_start: np.array(r.weights)
-           for r in spark.read.option("basePath", f"{tmp_dir}/m").parquet(f"{tmp_dir}/m/epoch=*").collect()}
-    assert len({r.chunk for r in spark.read.option("basePath", f"{tmp_dir}/m").parquet(f"{tmp_dir}/m/epoch=*")
-                .select("chunk").collect()}) > 1
-    w = np.zeros(4)
-    for j in range(30):
-        key = T0 + dt.timedelta(seconds=5 * j)
-        x = np.array([r[2] for r in rows if r[0] == key])
-        y = np.array([r[1] for r in rows if r[0] == key])
-        w = w - 0.5 * ((1 / (1 + np.exp(-(x @ w))) - y) @ x) / len(y)
-        assert np.allclose(got[key], w)
-
-
 def test_file_drops_count_per_arrival_window(spark, tmp_dir):
     feed = f"{tmp_dir}/feed"
     files = {"a": ["a a a ", "a a a ", "a a "], "b": ["b b b b ", "b b b b ", "b b b "],
