@@ -82,9 +82,15 @@ def exact_median(df: DataFrame, col: str, ranges: int = 100) -> tuple[int, float
     middle, and that range is cut again until it is a single value. Returns (number of
     values, median or None when there are none).
     """
-    v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = v.count()
-    if n == 0:
-        return 0, None
-    low = _kth_value(v, (n + 1) // 2, ranges)
-    return n, low if n % 2 else (low + _kth_value(v, n // 2 + 1, ranges)) / 2
+    v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v")).persist()
+    try:
+        n = v.count()
+        if n == 0:
+            return 0, None
+        low = _kth_value(v, (n + 1) // 2, ranges)
+        if n % 2:
+            return n, low
+        above = v.agg(F.count(F.when(F.col("v") <= low, 1)).alias("n"), F.min(F.when(F.col("v") > low, F.col("v"))).alias("v")).first()
+        return n, (low + (low if above["n"] > n // 2 else above["v"])) / 2
+    finally:
+        v.unpersist()

@@ -259,3 +259,40 @@ UNION ALL SELECT 'full', COUNT(*) FROM target_merchants t FULL JOIN scored_pairs
 UNION ALL SELECT 'inner3', COUNT(*) FROM target_merchants t JOIN scored_pairs s ON t.mchnt_cd = s.mchnt_cd
   JOIN card_ratings r ON r.mchnt_cd = t.mchnt_cd
 """
+
+
+# ---------------------------------------------------------------- merchants with the same customers
+
+def similar_merchants(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` merchants whose customers overlap most with those of each merchant, by Jaccard similarity.
+
+    Cards that visit the same merchants are counted together first. A pair of merchants is formed once, in
+    the order of their codes, and counted before the shuffle; both directions come from the counted pair.
+    """
+    visits = read_table(spark, data_dir, "card_ratings").where(F.col("mchnt_cd").isNotNull()).select("card_no", "mchnt_cd").distinct()
+    sizes = visits.groupBy("mchnt_cd").agg(F.count(F.lit(1)).alias("size"))
+    baskets = (visits.groupBy("card_no").agg(F.array_sort(F.collect_set("mchnt_cd")).alias("codes"))
+               .groupBy("codes").agg(F.count(F.lit(1)).alias("cards")))
+    pairs = (baskets.select("codes", "cards", F.posexplode("codes").alias("at", "a"))
+             .select("a", "cards", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("b"))
+             .groupBy("a", "b").agg(F.sum("cards").alias("shared_cards")))
+    either = F.col("a_size") + F.col("b_size") - F.col("shared_cards")
+    known = (pairs.join(sizes.toDF("a", "a_size"), "a").join(sizes.toDF("b", "b_size"), "b")
+             .withColumn("similarity", F.col("shared_cards") / either))
+    one, other = F.struct(F.col("a").alias("mchnt_cd"), F.col("b").alias("similar_cd")), F.struct(F.col("b").alias("mchnt_cd"), F.col("a").alias("similar_cd"))
+    both = known.select(F.explode(F.array(one, other)).alias("pair"), "shared_cards", "similarity").select("pair.*", "shared_cards", "similarity")
+    ranked = top_n_per_group(both, ["mchnt_cd"], [F.col("similarity").desc(), F.col("similar_cd").asc()], n)
+    return ranked.select("mchnt_cd", "similar_cd", "rank", "shared_cards", "similarity")
+
+
+SIMILAR_MERCHANTS_SQL = """
+WITH v AS (SELECT DISTINCT card_no, mchnt_cd FROM card_ratings WHERE mchnt_cd IS NOT NULL),
+s AS (SELECT mchnt_cd, COUNT(*) AS size FROM v GROUP BY 1),
+p AS (SELECT a.mchnt_cd, b.mchnt_cd AS similar_cd, COUNT(*) AS shared_cards
+      FROM v a JOIN v b ON a.card_no = b.card_no AND a.mchnt_cd <> b.mchnt_cd GROUP BY 1, 2),
+j AS (SELECT p.*, shared_cards / (a.size + b.size - shared_cards) AS similarity
+      FROM p JOIN s a ON a.mchnt_cd = p.mchnt_cd JOIN s b ON b.mchnt_cd = p.similar_cd)
+SELECT mchnt_cd, similar_cd, row_number() OVER (PARTITION BY mchnt_cd ORDER BY similarity DESC, similar_cd) AS rank,
+       shared_cards, similarity
+FROM j QUALIFY rank <= 10
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
+from tessera.operators.ranking import top_n_per_group
 from tessera.sources.tables import read_table
 from tessera.workspace import materialize, run_dir
 
@@ -219,6 +220,28 @@ SELECT a.src, b.dst AS dst2, COUNT(*) AS n_via FROM e a JOIN e b ON a.dst = b.sr
 """
 
 
+def follow_suggestions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Up to ``n`` people whom a member doesn't follow yet, but most of those they follow do.
+
+    Self-loops, repeated edges and weights don't matter; equal counts go by the lower id.
+    """
+    e = _follows(spark, data_dir).select("src", "dst").where("src != dst").distinct()
+    second = e.select(F.col("src").alias("mid"), F.col("dst").alias("suggested_id"))
+    reached = (e.join(second, (F.col("dst") == F.col("mid")) & (F.col("src") != F.col("suggested_id")))
+               .groupBy(F.col("src").alias("member_id"), "suggested_id").agg(F.count(F.lit(1)).alias("n_via")))
+    new = reached.join(e.toDF("member_id", "suggested_id"), ["member_id", "suggested_id"], "left_anti")
+    ranked = top_n_per_group(new, ["member_id"], [F.col("n_via").desc(), F.col("suggested_id").asc()], n)
+    return ranked.select("member_id", "suggested_id", "rank", "n_via")
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+r AS (SELECT a.src, b.dst, COUNT(*) AS n_via FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY 1, 2)
+SELECT src AS member_id, dst AS suggested_id, row_number() OVER (PARTITION BY src ORDER BY n_via DESC, dst) AS rank, n_via
+FROM r ANTI JOIN e USING (src, dst) QUALIFY rank <= 10
+"""
+
+
 # ---------------------------------------------------------------- iterative jobs
 
 def pagerank_scores(spark: SparkSession, data_dir: str, reset: float = 0.15, tol: float = 0.001) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot_literal
-from tessera.operators.recommend import fit_als, rmse_of
+from tessera.operators.recommend import fit_als, id_dictionary, rmse_of
 from tessera.sources.tables import read_table
-from tessera.workspace import run_dir, write_report
+from tessera.workspace import materialize, run_dir, write_report
 
 SPLITS = ("train", "validation", "test")
 # Grid of the explicit models: ranks, regularisation values and iteration counts.
@@ -152,22 +152,23 @@ SELECT b.mu AS baseline_mean, (SELECT COUNT(*) FROM v WHERE m >= 8) AS test_rows
 
 # ---------------------------------------------------------------- factor models
 
-def _model_input(df: DataFrame) -> DataFrame:
-    return df.select(F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"), "rating",
-                     *[c for c in ("split",) if c in df.columns])
+def _model_input(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ratings with dense 32-bit numbers ``user`` and ``item``, as the factorisation needs them, and
+    the tables that tell the ids behind the numbers."""
+    users, items = id_dictionary(df, "user_id", "user"), id_dictionary(df, "movie_id", "item")
+    numbered = df.join(users, "user_id").join(items, "movie_id")
+    return numbered.select("user", "item", "rating", *[c for c in ("split",) if c in df.columns]), users, items
 
 
 def movie_factor_model(spark: SparkSession, data_dir: str, rank: int = 10, iterations: int = 5, reg: float = 0.01,
                        seed: int = 42, output_dir: str | None = None) -> DataFrame:
     """Explicit ALS factors as ``(kind, id, features)`` rows; written as two tables too."""
     out = output_dir or run_dir(spark, "movie_factor_model")
-    model = fit_als(_model_input(valid_only(_ratings(spark, data_dir))), "user", "item", "rating",
-                    rank, iterations, reg, False, 1.0, seed)
-    model.userFactors.write.parquet(f"{out}/users")
-    model.itemFactors.write.parquet(f"{out}/items")
-    u = spark.read.parquet(f"{out}/users").select(F.lit("user").alias("kind"), F.col("id").cast("long").alias("id"), "features")
-    i = spark.read.parquet(f"{out}/items").select(F.lit("item").alias("kind"), F.col("id").cast("long").alias("id"), "features")
-    return u.unionByName(i)
+    ratings, users, items = _model_input(valid_only(_ratings(spark, data_dir)))
+    model = fit_als(ratings, "user", "item", "rating", rank, iterations, reg, False, 1.0, seed)
+    u = materialize(model.userFactors.join(users, F.col("id") == F.col("user")).select(F.col("user_id").alias("id"), "features"), f"{out}/users")
+    i = materialize(model.itemFactors.join(items, F.col("id") == F.col("item")).select(F.col("movie_id").alias("id"), "features"), f"{out}/items")
+    return u.select(F.lit("user").alias("kind"), "id", "features").unionByName(i.select(F.lit("item").alias("kind"), "id", "features"))
 
 
 def _split_ratings(spark, data_dir, pin_user=None) -> DataFrame:
@@ -179,13 +180,15 @@ def _split_ratings(spark, data_dir, pin_user=None) -> DataFrame:
 
 def grid_search(split: DataFrame, seed: int = 42, parallelism: int = 8):
     """Fits every grid configuration on train and scores validation (rows whose user and
-    movie occur in train). Returns the result rows and the chosen model, which is the
-    lowest validation RMSE, first in (rank, reg, iterations) order on a tie.
+    movie occur in train). Returns the result rows, the chosen model, which is the
+    lowest validation RMSE, first in (rank, reg, iterations) order on a tie, its test RMSE, and
+    the tables of user and movie numbers that the model uses.
 
     The fits are independent Spark jobs, submitted from ``parallelism`` threads so that
     the cluster runs several of them at once.
     """
-    data = _model_input(split).persist()
+    data, users, items = _model_input(split)
+    data = data.persist()
     try:
         train = data.where(F.col("split") == "train")
         val = data.where(F.col("split") == "validation")
@@ -209,7 +212,7 @@ def grid_search(split: DataFrame, seed: int = 42, parallelism: int = 8):
             test_rmse = rmse_of(best[2].transform(test)).first()["rmse"]
         out = [(r[0], float(r[1]), r[2], r[3], best is not None and i == best[0],
                 test_rmse if best is not None and i == best[0] else None) for i, r in enumerate(rows)]
-        return out, (best[2] if best else None), test_rmse
+        return out, (best[2] if best else None), test_rmse, users, items
     finally:
         data.unpersist()
 
@@ -218,7 +221,7 @@ GRID_SCHEMA = "rank int, reg double, iterations int, validation_rmse double, cho
 
 
 def als_grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    rows, _, _ = grid_search(_split_ratings(spark, data_dir), seed)
+    rows, *_ = grid_search(_split_ratings(spark, data_dir), seed)
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
@@ -232,7 +235,7 @@ def movie_recommendations(spark: SparkSession, data_dir: str, user_id: int = 0,
     """
     out = output_dir or run_dir(spark, "movie_recommendations")
     split = _split_ratings(spark, data_dir, pin_user=user_id)
-    rows, model, test_rmse = grid_search(split, seed)
+    rows, model, test_rmse, users, items = grid_search(split, seed)
     base = baseline_rmse(split).first()
     gain = None
     if test_rmse is not None and base["baseline_rmse"]:
@@ -244,11 +247,11 @@ def movie_recommendations(spark: SparkSession, data_dir: str, user_id: int = 0,
     schema = "rank int, movie_id long, title string, prediction float"
     if model is None:
         return spark.createDataFrame([], schema)
-    me = model.userFactors.where(F.col("id") == user_id).select("features").first()
+    me = model.userFactors.join(users.where(F.col("user_id") == user_id), F.col("id") == F.col("user")).select("features").first()
     if me is None:
         return spark.createDataFrame([], schema)
     seen = _ratings(spark, data_dir).where(F.col("user_id") == user_id).select("movie_id")
-    items = model.itemFactors.select(F.col("id").cast("long").alias("movie_id"), "features")
+    items = model.itemFactors.join(items, F.col("id") == F.col("item")).select("movie_id", "features")
     cand = (read_table(spark, data_dir, "movies").select("movie_id", "title")
             .join(seen, "movie_id", "left_anti").join(items, "movie_id"))
     scored = cand.select("movie_id", "title", dot_literal(F.col("features"), me["features"]).cast("float").alias("prediction"))

@@ -7,8 +7,6 @@ as rows. Nothing is collected to the driver; sorted output uses range partitioni
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,30 +123,19 @@ WHERE v IS NOT NULL
 def young_people_sql(spark: SparkSession, data_dir: str, bound: float = 25.0) -> DataFrame:
     """People from ``name,age`` files younger than ``bound``, selected with Spark SQL.
 
-    The age stays text in the view; SQL reads it as a number only when it is one.
+    The age stays text until it turns out to be a number; white space around it doesn't matter.
     """
     people = text_files(spark, data_dir, "people").select(
-        "file", "line_no",
-        F.split(F.col("line"), ",", -1).getItem(0).alias("name"),
-        F.get(F.split(F.col("line"), ",", -1), 1).alias("age_text"),
-    )
-    view = f"people_text_{uuid.uuid4().hex[:8]}"
-    people.createOrReplaceTempView(view)
-    number = "'^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
-    return spark.sql(
-        f"""
-        SELECT file, line_no, name, CAST(trim(age_text) AS DOUBLE) AS age
-        FROM {view}
-        WHERE trim(age_text) RLIKE {number} AND CAST(trim(age_text) AS DOUBLE) < {float(bound)}
-        """
-    )
+        "file", "line_no", F.split("line", ",", -1).getItem(0).alias("name"),
+        parse_decimal(F.get(F.split("line", ",", -1), 1)).alias("age"))
+    return spark.sql("SELECT file, line_no, name, age FROM {people} WHERE age < {bound}", people=people, bound=float(bound))
 
 
 YOUNG_PEOPLE_SQL = """
-SELECT file, line_no, split_part(line, ',', 1) AS name, CAST(trim(split_part(line, ',', 2)) AS DOUBLE) AS age
+SELECT file, line_no, split_part(line, ',', 1) AS name, CAST(trim(split_part(line, ',', 2), ' \t\r\n\v\f') AS DOUBLE) AS age
 FROM text_lines WHERE file LIKE 'people/%' AND strpos(line, ',') > 0
-  AND regexp_full_match(trim(split_part(line, ',', 2)), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-  AND CAST(trim(split_part(line, ',', 2)) AS DOUBLE) < 25
+  AND regexp_full_match(trim(split_part(line, ',', 2), ' \t\r\n\v\f'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND CAST(trim(split_part(line, ',', 2), ' \t\r\n\v\f') AS DOUBLE) < 25
 """
 
 

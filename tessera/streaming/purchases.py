@@ -99,6 +99,33 @@ def purchase_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
                             f"{base}/checkpoint")
 
 
+def hourly_sales(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Purchases and amounts of each shop by hour of purchase, each distinct line counted once.
+
+    The lines seen so far lie in the state of the stream, by key, so a micro-batch costs as much as
+    its own lines, however long the stream has run. They are kept without limit, as a line may be sent
+    again at any time; with much history the RocksDB state store keeps them out of memory
+    (``spark.sql.streaming.stateStore.providerClass``). Late lines count in their own hour.
+    """
+    spark = lines.sparkSession
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        valid = parse_purchases(batch).where(F.col("problem").isNull() & F.col("event_time").isNotNull())
+        # Hours start alike in every time zone when counted from the epoch.
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+        write_epoch(valid.groupBy("shop", hour.alias("hour_start"))
+                    .agg(F.count(F.lit(1)).alias("n_purchases"), F.sum("amount").alias("total_amount")), out, epoch)
+
+    run(lines.dropDuplicates(["line"]), handle, checkpoint, trigger=trigger)
+    return (read_epochs(spark, out, "shop string, hour_start timestamp, n_purchases long, total_amount double")
+            .groupBy("shop", "hour_start").agg(F.sum("n_purchases").alias("n_purchases"), F.sum("total_amount").alias("total_amount")))
+
+
+def shop_hourly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    base = output_dir or run_dir(spark, "shop_hourly_sales")
+    return hourly_sales(table_stream(spark, data_dir, "purchase_log"), f"{base}/out", f"{base}/checkpoint")
+
+
 # What the streams converge to over the whole feed, as batch SQL over ``purchase_log``.
 SALES_AMOUNT_PER_WINDOW_SQL = """
 WITH p AS (
@@ -127,3 +154,13 @@ SELECT f[1] AS txn_id, strptime(f[2], '%Y-%m-%d %H:%M:%S') AS event_time, f[3] A
        f[5] AS item, CAST(trim(f[6]) AS DOUBLE) AS amount, arrived
 FROM v
 """
+
+SHOP_HOURLY_SALES_SQL = """
+WITH p AS (
+  SELECT DISTINCT line, string_split(rtrim(line, ','), ',') AS f FROM purchase_log),
+v AS (SELECT f[3] AS shop, try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS event_time, CAST(trim(f[6]) AS DOUBLE) AS amount FROM p
+      WHERE len(f) = 6 AND f[1] <> '' AND regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        AND regexp_full_match(trim(f[6]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+SELECT shop, date_trunc('hour', event_time) AS hour_start, COUNT(*) AS n_purchases, SUM(amount) AS total_amount
+FROM v WHERE event_time IS NOT NULL GROUP BY ALL
+"""

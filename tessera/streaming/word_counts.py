@@ -22,9 +22,9 @@ from tessera.workspace import run_dir
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, count long"
 
 
-def tokens(lines: DataFrame, kind: str, separator: str) -> DataFrame:
-    """(arrived, word) for every token of the lines of one kind of file."""
-    return (lines.where(F.col("file").startswith(f"{kind}/"))
+def tokens(lines: DataFrame, kind: str | None, separator: str) -> DataFrame:
+    """(arrived, word) for every token of the lines of one kind of file, or of all lines."""
+    return ((lines if kind is None else lines.where(F.col("file").startswith(f"{kind}/")))
             .select(utc_timestamp("arrived").alias("arrived"), F.explode(jvm_split("line", separator)).alias("word")))
 
 
@@ -35,7 +35,7 @@ def windowed_counts(words: DataFrame, size: str, slide: str | None = None) -> Da
 
 
 def batch_window_word_count(lines: DataFrame, out: str, checkpoint: str, size: str = "10 seconds",
-                            kind: str = "words", separator: str = " ", trigger: dict | None = None) -> DataFrame:
+                            kind: str | None = "words", separator: str = " ", trigger: dict | None = None) -> DataFrame:
     """Counts per tumbling arrival window, without carry-over between windows.
 
     Each micro-batch counts only its own files and writes the partial counts to its
@@ -145,19 +145,18 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     file source where that matters.
     """
     raw = spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
-    return raw.select(F.lit("words/socket").alias("file"), F.current_timestamp().alias("arrived"),
-                      F.col("value").alias("line"))
+    return raw.select(F.current_timestamp().alias("arrived"), F.col("value").alias("line"))
 
 
 def per_second_counts(lines: DataFrame, out: str, checkpoint: str, separator: str = " ",
                       trigger: dict | None = None) -> DataFrame:
-    """Word counts per one-second arrival window, for any stream of (file, arrived, line)."""
-    return batch_window_word_count(lines, out, checkpoint, "1 second", "words", separator, trigger)
+    """Word counts per one-second arrival window, for any stream of (arrived, line)."""
+    return batch_window_word_count(lines, out, checkpoint, "1 second", None, separator, trigger)
 
 
 def socket_word_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-second word counts of a line feed. In production the feed is
-    :func:`socket_lines`; here it is the prose files of ``text_lines`` read as a stream."""
+    :func:`socket_lines`; here it is every line of ``text_lines`` read as a stream."""
     out, ckpt = _paths(spark, "socket_word_count", output_dir)
     return per_second_counts(table_stream(spark, data_dir, "text_lines"), out, ckpt)
 
@@ -165,7 +164,7 @@ SOCKET_WORD_COUNT_SQL = """
 WITH t AS (
   SELECT epoch_us(arrived) AS us, unnest(CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
                                           ELSE string_split(rtrim(line, ' '), ' ') END) AS word
-  FROM text_lines WHERE file LIKE 'words/%')
+  FROM text_lines)
 SELECT make_timestamp(CAST(floor(us / 1000000) * 1000000 AS BIGINT)) AS window_start,
        make_timestamp(CAST(floor(us / 1000000) * 1000000 + 1000000 AS BIGINT)) AS window_end,
        word, COUNT(*) AS count

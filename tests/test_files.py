@@ -1,5 +1,6 @@
 import pytest
 
+from tessera.sources import files
 from tessera.sources.files import read_delimited, read_vectors, write_delimited
 
 
@@ -30,3 +31,22 @@ def test_read_vectors(spark, tmp_dir):
         f.write("1 0  0 0 2 \n0 0 3 0 0\n\n0\t4 0 0 0\n")
     got = [r.features for r in read_vectors(spark, f"{tmp_dir}/v.txt").collect()]
     assert got == [[1.0, 0, 0, 0, 2], [0, 0, 3.0, 0, 0], [0, 4.0, 0, 0, 0]]
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_dir):
+    import csv
+    import os
+
+    # Made-up codes with everything that CSV has to protect.
+    odd = ["007", " padded ", "a,b", 'say "hi"', "back\\slash", "two\nlines", "two\r\nlines", "é漢", "", "#x", "null"]
+    layouts = [["code", "rating", "extra"], ["rating", "code"]]
+    for i, names in enumerate(layouts):
+        os.makedirs(f"{tmp_dir}/csv", exist_ok=True)
+        with open(f"{tmp_dir}/csv/{i}.csv", "w", newline="", encoding="utf-8") as f:
+            out = csv.writer(f, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+            out.writerows([names, *([{"code": c, "rating": 1.5, "extra": "e"}[n] for n in names] for c in odd),
+                           [{"code": None, "rating": None, "extra": "e"}[n] for n in names]])
+    got = files.read_csv_by_name(spark, f"{tmp_dir}/csv", "code string, rating double")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(c, 1.5) for c in odd] * 2 + [(None, None)] * 2, key=str)
+    os.makedirs(f"{tmp_dir}/none")
+    assert files.read_csv_by_name(spark, f"{tmp_dir}/none", "code string").count() == 0

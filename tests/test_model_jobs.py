@@ -13,21 +13,19 @@ from tessera.operators.recommend import top_users_per_item
 from tessera.plans import card_models, cards, movies, pages
 from tests.tables import write_table
 
-BASKETS = ["r z h k p", "z y x w v u t s", "s x o n r", "x z y m t s q e", "z", "x z y r q t p"]
+# Invented shopping: bread goes with butter, tea with milk.
+BASKETS = ["bread butter jam", "bread butter", "tea milk", "tea milk bread", "bread butter tea milk", "jam", "soap", "tea milk soap"]
 
 
 def test_frequent_itemsets_and_rules(spark):
     df = spark.createDataFrame([(b.split(),) for b in BASKETS], "items array<string>")
-    sets = {tuple(r["items"]): r.freq for r in patterns.frequent_itemsets(df, "items", 0.5).collect()}
-    assert len(sets) == 18 and sets[("z",)] == 5 and sets[("x",)] == 4 and sets[("t", "x", "y", "z")] == 3
-    # Brute force over all itemsets of the fixture.
+    sets = {tuple(r["items"]): r.freq for r in patterns.frequent_itemsets(df, "items", 0.25).collect()}
+    held = lambda combo: sum(set(combo) <= set(b.split()) for b in BASKETS)
     universe = sorted({i for b in BASKETS for i in b.split()})
-    for size in range(1, 5):
-        for combo in itertools.combinations(universe, size):
-            freq = sum(set(combo) <= set(b.split()) for b in BASKETS)
-            assert (freq >= 3) == (combo in sets)
-    rules = patterns.association_rules(df, "items", 0.5, 0.8).collect()
-    assert len(rules) == 23 and all(r.confidence == 1.0 for r in rules)
+    every = [c for size in range(1, 5) for c in itertools.combinations(universe, size) if held(c) >= 2]
+    assert sets == {c: held(c) for c in every}
+    sure = sum(held(c) >= 0.8 * held(set(c) - {i}) for c in every if len(c) > 1 for i in c)
+    assert len(patterns.association_rules(df, "items", 0.25, 0.8).collect()) == sure > 3
 
 
 def test_card_load_splits_every_row(spark, odd, tmp_dir):
@@ -123,7 +121,8 @@ def test_valid_ratings_fail_when_none_remain(spark, tmp_dir):
 def test_explicit_model_recovers_planted_ratings(spark, tmp_dir):
     rng = np.random.default_rng(4)
     users, items = rng.uniform(0.5, 1.5, size=(40, 2)), rng.uniform(0.5, 1.5, size=(25, 2))
-    rows = [(u, i, float(users[u] @ items[i]), 1_700_000_000 + u * 100 + i)
+    far = 1 << 40  # ids need all of their 64 bits
+    rows = [(u + far, i - far, float(users[u] @ items[i]), 1_700_000_000 + u * 100 + i)
             for u in range(40) for i in range(25) if rng.random() < 0.7]
     t = pa.table({"user_id": pa.array([r[0] for r in rows], pa.int64()),
                   "movie_id": pa.array([r[1] for r in rows], pa.int64()),

@@ -15,6 +15,9 @@ CASES = [
     (cards.target_merchant_top_cards, cards.TARGET_MERCHANT_TOP_CARDS_SQL),
     (cards.lowest_score_ranks, cards.LOWEST_SCORE_RANKS_SQL),
     (cards.merchant_join_kinds, cards.MERCHANT_JOIN_KINDS_SQL),
+    (cards.similar_merchants, cards.SIMILAR_MERCHANTS_SQL),
+    (follow_graph.follow_suggestions, follow_graph.FOLLOW_SUGGESTIONS_SQL),
+    (purchases.shop_hourly_sales, purchases.SHOP_HOURLY_SALES_SQL),
     (text_files.word_count, text_files.WORD_COUNT_SQL),
     (text_files.inverted_index, text_files.INVERTED_INDEX_SQL),
     (text_files.sorted_amounts, text_files.SORTED_AMOUNTS_SQL),

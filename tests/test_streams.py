@@ -144,3 +144,27 @@ def test_online_intercept_is_learned(spark, tmp_dir):
     last = out.orderBy(F.col("batch_start").desc()).first()
     assert len(last.weights) == 101 and abs(last.weights[-1] - 3.0) < 1e-6
     assert all(w == 0.0 for w in last.weights[:100])
+
+
+def test_hourly_sales_count_each_line_once_in_any_order(spark, tmp_dir):
+    # Made-up purchases: a line sent again in a later file, a late one, one of another hour and two that are no purchases.
+    first, late = "t1,2026-03-02 10:59:59,S1,c1,tea, 2.5 ", "t2,2026-03-02 10:00:00,S1,c2,tea,1"
+    files = [[first, "t3,2026-03-02 11:00:00,S1,c1,tea,4", "t4,,S1,c1,tea,4"], [first, "short,line"], [late, first]]
+    results = []
+    for name, order in (("forward", files), ("backward", files[::-1])):
+        feed, out, ckpt = (f"{tmp_dir}/{name}/{x}" for x in ("feed", "out", "ckpt"))
+        schema = pa.schema([("arrived", pa.timestamp("us")), ("line", pa.string())])
+        for i, lines in enumerate(order):
+            _drop(feed, f"part-{i}", pa.Table.from_pydict({"arrived": [T0] * len(lines), "line": lines}, schema=schema), 1_700_000_000 + i)
+            got = purchases.hourly_sales(_stream(spark, feed, spark.read.parquet(feed).schema), out, ckpt)
+        _forget_last_commit(ckpt)
+        got = purchases.hourly_sales(_stream(spark, feed, spark.read.parquet(feed).schema), out, ckpt)
+        results.append(sorted(map(tuple, got.collect())))
+    hour = lambda h: dt.datetime(2026, 3, 2, h)
+    assert results == [[("S1", hour(10), 2, 3.5), ("S1", hour(11), 1, 4.0)]] * 2
+
+
+def test_every_line_of_a_feed_counts_by_second(spark, tmp_dir):
+    from tests.tables import text_lines
+    text_lines(tmp_dir, {"words/a.txt": ["x y x"], "other.log": ["x  z "]}, {"words/a.txt": T0, "other.log": T0})
+    assert {r.word: r["count"] for r in word_counts.socket_word_count(spark, tmp_dir).collect()} == {"x": 3, "y": 1, "": 1, "z": 1}

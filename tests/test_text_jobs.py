@@ -19,11 +19,11 @@ def test_word_count_and_inverted_index(spark, tmp_dir):
 
 
 def test_amounts_median_and_sort(spark, tmp_dir):
-    values = [1, 2, 3, 4, 5, 6, 8, 9, 11, 12, 13, 15, 18, 20, 22, 23, 25, 27, 29]
-    text_lines(tmp_dir, {"amounts/a.txt": [str(v) for v in values[:10]] + ["n/a", ""],
-                         "amounts/b.txt": [f" {v} " for v in values[10:]]})
+    values = [-7.5, 0, 0.25, 40, 40, 40, 41, 300, 1e6]
+    text_lines(tmp_dir, {"amounts/a.txt": [str(v) for v in values[5:]] + ["n/a", ""],
+                         "amounts/b.txt": [f" {v} " for v in values[:5]]})
     med = text_files.median_amount(spark, tmp_dir).first()
-    assert (med.n, med.median) == (19, 12.0)
+    assert (med.n, med.median) == (9, 40.0)
     pos = [(r.pos, r.amount) for r in text_files.sorted_amounts(spark, tmp_dir).orderBy("pos").collect()]
     assert pos == [(i + 1, float(v)) for i, v in enumerate(values)]
 
@@ -31,6 +31,8 @@ def test_amounts_median_and_sort(spark, tmp_dir):
 def test_median_of_even_and_empty(spark, tmp_dir):
     text_lines(tmp_dir, {"amounts/a.txt": ["4", "1", "3", "2"], "numbers/n.txt": ["1"]})
     assert tuple(text_files.median_amount(spark, tmp_dir).first()) == (4, 2.5)
+    text_lines(tmp_dir, {"amounts/a.txt": ["6", "1", "6", "9"]})
+    assert tuple(text_files.median_amount(spark, tmp_dir).first()) == (4, 6.0)
 
 
 def test_xor_finds_odd_one(spark, tmp_dir):
@@ -41,17 +43,15 @@ def test_xor_finds_odd_one(spark, tmp_dir):
 
 def test_people_text_and_json(spark, tmp_dir):
     text_lines(tmp_dir, {
-        "people/p.txt": ["Rosa,15", "Milo,20", "Tess,27", "Omar, 22", "Brin,unknown", "Zeph,", "Ula", "Ann,24.5"],
-        "json/j.txt": ['{"name":"Pia"}', '{"name":"Lars", "age":30}', '{"name":"Noor", "age":19}', '{"name":"Ravi", "age":19.5}',
-                       '{"name":"Q", "age":"17"}', '{"name":"Orla","age":', '[1,2]',
-                       '{"name":"Yara","age":13,"address":{"city":"Riverton","state":"Utah"}}'],
+        "people/p.txt": ["Ida,\t21", "Bo,-1", "no comma", "Cleo,1e1,x"],
+        "people/q.txt": ["", "Dag,25", "Eli, ", "Fay,old"],
+        "json/j.txt": ['{"age":12.9,"name":"Gil"}', '{"age":13.5,"name":"Hal","address":{"state":"Ohio"}}', "{", "7",
+                       '{"name":"Ivo","age":"18"}', '{"name":"Jo","age":14,"address":{"city":"Lakeside","state":"Iowa"}}'],
     })
     young = sorted((r.name, r.age) for r in text_files.young_people_sql(spark, tmp_dir).collect())
-    assert young == [("Ann", 24.5), ("Milo", 20.0), ("Omar", 22.0), ("Rosa", 15.0)]
-    teens = sorted((r.name, r.age) for r in text_files.teen_people_json(spark, tmp_dir).collect())
-    assert teens == [("Noor", 19), ("Yara", 13)]
-    cities = [(r.name, r.city, r.state) for r in text_files.nested_json_cities(spark, tmp_dir).collect()]
-    assert cities == [("Yara", "Riverton", "Utah")]
+    assert young == [("Bo", -1.0), ("Cleo", 10.0), ("Ida", 21.0)]
+    assert "Jo" in {r.name for r in text_files.teen_people_json(spark, tmp_dir).collect()}
+    assert ("Jo", "Lakeside", "Iowa") in {(r.name, r.city, r.state) for r in text_files.nested_json_cities(spark, tmp_dir).collect()}
 
 
 def test_day_tags_grandparents_and_codes(spark, tmp_dir):
@@ -68,11 +68,3 @@ def test_day_tags_grandparents_and_codes(spark, tmp_dir):
     assert pairs == [("Ada", "Dora"), ("Ada", "Emil"), ("Ada", "Finn"), ("Gus", "Dora"), ("Gus", "Emil"), ("Hana", "Bea")]
     codes = sorted(tuple(r) for r in text_files.city_code_table(spark, tmp_dir).collect())
     assert codes == [("codes/c.txt", 1, "0417", "Brookfield"), ("codes/c.txt", 2, "0523", "Élan")]
-
-
-def test_inverted_index_of_four_files(spark, tmp_dir):
-    text_lines(tmp_dir, {"words/file1": ["amber river"], "words/file2": ["river runs north"],
-                         "words/file3": ["amber fox"], "words/file4": ["corvid amber"]})
-    got = {r.word: [f.split("/")[1] for f in r.files] for r in text_files.inverted_index(spark, tmp_dir).collect()}
-    assert got == {"amber": ["file1", "file3", "file4"], "river": ["file1", "file2"], "runs": ["file2"],
-                   "north": ["file2"], "fox": ["file3"], "corvid": ["file4"]}

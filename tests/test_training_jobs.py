@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -11,7 +12,7 @@ from tessera.operators.learning import fit_kmeans, logistic_gradient_descent
 from tessera.plans import training as T
 from tests.tables import T0, write_table
 
-STAT_ROWS = [[1, 2, 3, 4, 5], [6, 7, 1, 5, 9], [3, 5, 6, 3, 1], [3, 1, 1, 5, 6]]
+STAT_ROWS = np.random.default_rng(21).integers(-4, 9, size=(11, 3)).tolist()
 
 
 def _arrays(spark, rows):
@@ -19,22 +20,19 @@ def _arrays(spark, rows):
 
 
 def test_column_stats(spark):
-    got = {r.dim: r for r in stats.column_stats(_arrays(spark, STAT_ROWS), "features").collect()}
-    assert [got[d]["max"] for d in range(1, 6)] == [6, 7, 6, 5, 9]
-    assert [got[d]["min"] for d in range(1, 6)] == [1, 1, 1, 3, 1]
-    assert [round(got[d].variance, 4) for d in range(1, 6)] == [4.25, 7.5833, 5.5833, 0.9167, 10.9167]
-    assert [got[d].l1 for d in range(1, 6)] == [13, 15, 11, 17, 21]
-    assert [round(got[d].l2, 4) for d in range(1, 6)] == [7.4162, 8.8882, 6.8557, 8.6603, 11.9583]
+    x, got = np.array(STAT_ROWS), {r.dim: r for r in stats.column_stats(_arrays(spark, STAT_ROWS), "features").collect()}
+    for d in range(3):
+        r, c = got[d + 1], x[:, d]
+        assert np.allclose([r["max"], r["min"], r.variance, r.l1, r.l2], [c.max(), c.min(), c.var(ddof=1), abs(c).sum(), np.sqrt((c * c).sum())])
 
 
 def test_correlations(spark):
     df = _arrays(spark, STAT_ROWS)
-    p = {(r.i, r.j): r.corr for r in stats.correlation_matrix(df, "features").collect()}
-    assert [round(p[(1, j)], 6) for j in range(1, 6)] == [1, 0.777983, -0.393464, 0.46442, 0.575012]
-    s = {(r.i, r.j): r.corr for r in stats.correlation_matrix(df, "features", "spearman").collect()}
-    assert [round(s[(1, j)], 6) for j in range(1, 6)] == [1, 0.632456, -0.5, 0.5, 0.632456]
-    xy = spark.createDataFrame([(1.0, 5.0), (2.0, 6.0), (3.0, 6.0), (4.0, 6.0)], "x double, y double")
-    assert round(stats.pair_correlation(xy, "x", "y").first().corr, 6) == 0.774597
+    for method in ("pearson", "spearman"):
+        expected = pd.DataFrame(STAT_ROWS).corr(method=method).to_numpy()
+        assert all(np.isclose(r["corr"], expected[r.i - 1, r.j - 1]) for r in stats.correlation_matrix(df, "features", method).collect())
+    xy = spark.createDataFrame([(float(a), float(b)) for a, b, _ in STAT_ROWS], "x double, y double")
+    assert np.isclose(stats.pair_correlation(xy, "x", "y").first()["corr"], np.corrcoef(np.array(STAT_ROWS).T)[0, 1])
     const = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0)], "x double, y double")
     assert stats.pair_correlation(const, "x", "y").first().corr is None
 
@@ -54,15 +52,16 @@ def test_kmeans_fixture(spark):
 
 
 def test_decompositions(spark):
-    rows = [[0, 1, 0, 7, 0], [2, 0, 3, 4, 5], [4, 0, 0, 6, 7]]
-    g = linalg.gram_statistics(_arrays(spark, rows), "features")
-    sigma, v = linalg.right_singular(g, 5)
-    assert np.round(sigma, 6).tolist() == [13.029276, 5.368579, 2.53305]
+    rows = np.random.default_rng(22).normal(size=(9, 4))
+    g = linalg.gram_statistics(_arrays(spark, rows.tolist()), "features")
+    sigma, v = linalg.right_singular(g, 4)
+    assert np.allclose(sigma, np.linalg.svd(rows, compute_uv=False))
     _, share = linalg.principal_components(g, 2)
-    assert np.round(share, 4).tolist() == [0.7944, 0.2056]
-    deficient = [[1, 0, 0, 0, 2], [0, 0, 3, 0, 0], [0, 0, 0, 0, 0], [0, 4, 0, 0, 0]]
-    sigma, _ = linalg.right_singular(linalg.gram_statistics(_arrays(spark, deficient), "features"), 5)
-    assert np.allclose(sigma, [4, 3, np.sqrt(5)])
+    spread = np.linalg.eigvalsh(np.cov(rows.T))[::-1]
+    assert np.allclose(share, spread[:2] / spread.sum())
+    deficient = np.column_stack([rows[:, 0], rows[:, 0] * 2, rows[:, 1]])  # one column adds nothing
+    sigma, _ = linalg.right_singular(linalg.gram_statistics(_arrays(spark, deficient.tolist()), "features"), 3)
+    assert np.allclose(sigma, np.linalg.svd(deficient, compute_uv=False)[:2])
 
 
 def _training_events(data_dir, rng, n=300):
