@@ -160,3 +160,27 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         links = cut_lineage(
             links.join(weak.withColumnRenamed("id", "a"), "a", "left_anti")
             .join(weak.withColumnRenamed("id", "b"), "b", "left_anti").select("a", "b"))
+
+
+def neighbour_links(edges: DataFrame) -> DataFrame:
+    """The undirected simple graph: each pair of linked vertices once, as ``a`` < ``b``."""
+    return edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+
+
+def triangle_counts(links: DataFrame) -> DataFrame:
+    """(``id``, ``n_neighbours``, ``n_triangles``) for each vertex of an undirected simple graph.
+
+    Each link is held by the end with fewer neighbours. Of all triangles, one vertex then holds two
+    links, and no vertex holds more than about the root of twice the number of links, so that one
+    with very many neighbours doesn't form all their pairs. Write ``links`` to a table first.
+    """
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    end = lambda name: degree.select(F.col("id").alias(name), F.struct("n", "id").alias(f"{name}_place"))
+    placed = links.join(end("a"), "a").join(end("b"), "b")
+    first = F.col("a_place") < F.col("b_place")
+    held = placed.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("holder"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("other"))
+    pairs = (held.join(held.withColumnRenamed("other", "another"), "holder").where("other < another")
+             .join(links.toDF("other", "another"), ["other", "another"]))
+    triangles = (pairs.select(F.explode(F.array("holder", "other", "another")).alias("id"))
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles")))
+    return degree.join(triangles, "id", "left").select("id", F.col("n").alias("n_neighbours"), F.coalesce("n_triangles", F.lit(0)).alias("n_triangles"))

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import ordered_index, rank_per_group, top_n_per_group
+from tessera.operators.sparse import principal_axes, project_rows
 from tessera.sources.tables import read_table
-from tessera.workspace import run_dir
+from tessera.streaming.purchases import parse_purchases
+from tessera.workspace import materialize, run_dir
 
 WHITE_EDGES = r"^\s+|\s+$"
 
@@ -296,3 +298,64 @@ SELECT mchnt_cd, similar_cd, row_number() OVER (PARTITION BY mchnt_cd ORDER BY s
        shared_cards, similarity
 FROM j QUALIFY rank <= 10
 """
+
+
+# ---------------------------------------------------------------- habits of cards
+
+def merchant_rows(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """A sparse row per card, with a 1 for each merchant that it was used at, and the number of merchants."""
+    spark = ratings.sparkSession
+    visits = ratings.where(F.col("mchnt_cd").isNotNull()).select("card_no", "mchnt_cd").distinct()
+    merchants = merchant_index_of(ratings)
+    rows = (visits.join(merchants.select("mchnt_cd", "idx"), "mchnt_cd").groupBy("card_no")
+            .agg(F.sort_array(F.collect_list("idx")).alias("indices")))
+    return (materialize(rows.withColumn("values", F.transform("indices", lambda _: F.lit(1.0))), run_dir(spark, "merchant-rows")),
+            merchants.count())
+
+
+def card_visit_axes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The place of each card on the ``k`` main axes of merchant choice.
+
+    The axes are the principal components of the merchants that cards were used at, whatever the
+    rating and however often. Cards with the same merchants have the same place.
+    """
+    rows, width = merchant_rows(read_table(spark, data_dir, "card_ratings"))
+    axes, _ = principal_axes(rows, width, k)
+    return project_rows(rows, axes, "card_no")
+
+
+def card_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each card buys.
+
+    A card's score is the share of cards whose value is at most its own, in fifths, rounded up.
+    Lines of the purchase feed that aren't valid, or name no card, are left out, and lines with
+    identical text count once.
+    """
+    lines = read_table(spark, data_dir, "purchase_log").groupBy("line").agg(F.min("arrived").alias("arrived"))
+    bought = parse_purchases(lines).where("problem is null and card_no != ''")
+    values = {"recency_score": "last_purchase", "frequency_score": "n_purchases", "amount_score": "total_amount"}
+    segments = materialize(bought.groupBy("card_no").agg(
+        F.max("event_time").alias("last_purchase"), F.count(F.lit(1)).alias("n_purchases"), F.round(F.sum("amount"), 2).alias("total_amount")),
+        run_dir(spark, "card-values"))
+    n = segments.count()
+    for score, value in values.items():
+        # Cards are counted by value first, and numbered in order without bringing them together in one task.
+        up_to = (ordered_index(segments.select(value), [F.col(value).asc()], "place", start=1)
+                 .groupBy(value).agg(F.max("place").alias("place")))
+        fifths = F.floor((5 * F.col("place") + (n - 1)) / F.lit(max(n, 1))).cast("int")
+        segments = segments.join(up_to.select(value, fifths.alias(score)), value)
+    return segments.select("card_no", *values.values(), *values)
+
+
+CARD_VALUE_SEGMENTS_SQL = """
+WITH p AS (SELECT DISTINCT line, string_split(rtrim(line, ','), ',') AS f FROM purchase_log),
+v AS (SELECT f[4] AS card_no, try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS event_time, CAST(trim(f[6]) AS DOUBLE) AS amount FROM p
+      WHERE len(f) = 6 AND f[1] <> '' AND f[4] <> '' AND regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        AND regexp_full_match(trim(f[6]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')),
+c AS (SELECT card_no, MAX(event_time) AS last_purchase, COUNT(*) AS n_purchases, round(SUM(amount), 2) AS total_amount
+      FROM v WHERE event_time IS NOT NULL GROUP BY card_no)
+SELECT *, CAST(ceil(5 * cume_dist() OVER (ORDER BY last_purchase) - 1e-9) AS INTEGER) AS recency_score,
+       CAST(ceil(5 * cume_dist() OVER (ORDER BY n_purchases) - 1e-9) AS INTEGER) AS frequency_score,
+       CAST(ceil(5 * cume_dist() OVER (ORDER BY total_amount) - 1e-9) AS INTEGER) AS amount_score
+FROM c
+"""

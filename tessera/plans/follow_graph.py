@@ -242,6 +242,28 @@ FROM r ANTI JOIN e USING (src, dst) QUALIFY rank <= 10
 """
 
 
+def follow_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the pairs of people linked to a member are linked to each other.
+
+    Links count in either direction and once. Members with one neighbour have no such pair, and
+    a null ``clustering``.
+    """
+    links = materialize(graph.neighbour_links(_follows(spark, data_dir)), run_dir(spark, "neighbour-links"))
+    n = F.col("n_neighbours")
+    return graph.triangle_counts(links).select(
+        F.col("id").alias("member_id"), "n_neighbours", "n_triangles", F.when(n > 1, 2 * F.col("n_triangles") / (n * (n - 1))).alias("clustering"))
+
+
+FOLLOW_CLUSTERING_SQL = """
+WITH e AS (SELECT src AS a, dst AS b FROM follows WHERE src <> dst UNION SELECT dst, src FROM follows WHERE src <> dst),
+d AS (SELECT a, COUNT(*) AS n FROM e GROUP BY a),
+t AS (SELECT x.a, COUNT(*) AS n FROM e x JOIN e y ON x.a = y.a AND x.b < y.b JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT d.a AS member_id, d.n AS n_neighbours, COALESCE(t.n, 0) AS n_triangles,
+       CASE WHEN d.n > 1 THEN 2.0 * COALESCE(t.n, 0) / (d.n * (d.n - 1)) END AS clustering
+FROM d LEFT JOIN t USING (a)
+"""
+
+
 # ---------------------------------------------------------------- iterative jobs
 
 def pagerank_scores(spark: SparkSession, data_dir: str, reset: float = 0.15, tol: float = 0.001) -> DataFrame:

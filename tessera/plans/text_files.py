@@ -7,7 +7,7 @@ as rows. Nothing is collected to the driver; sorted output uses range partitioni
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import blank_tokens, parse_decimal, parse_long
@@ -280,3 +280,27 @@ LEFT JOIN pick a ON a.row_key = k.row_key AND a.family = 'f1' AND a.qualifier =
 LEFT JOIN pick b ON b.row_key = k.row_key AND b.family = 'f2' AND b.qualifier = 'c2'
 LEFT JOIN pick c ON c.row_key = k.row_key AND c.family = 'f3' AND c.qualifier = 'c3'
 """
+
+
+def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each cell held one value, to read the table as it stood at any time.
+
+    Of several values with one version, the greatest counts. Neighbouring versions with the same
+    value are one period. ``valid_to`` is the start of the next period, null for the last.
+    """
+    cell = ["row_key", "family", "qualifier"]
+    in_order = Window.partitionBy(*cell).orderBy("valid_from")
+    versions = read_table(spark, data_dir, "cells").groupBy(*cell, F.col("version").alias("valid_from")).agg(F.max("value").alias("value"))
+    before = F.lag(F.struct("value")).over(in_order)
+    starts = versions.withColumn("before", before).where(F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value")))
+    return starts.select(*cell, "value", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+CELL_HISTORY_SQL = """
+WITH v AS (SELECT row_key, family, qualifier, version, MAX(value) AS value FROM cells GROUP BY ALL),
+s AS (SELECT *, lag(value) OVER w AS before, row_number() OVER w AS n FROM v
+      WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY version))
+SELECT row_key, family, qualifier, value, version AS valid_from,
+       lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
+FROM s WHERE n = 1 OR value IS DISTINCT FROM before
+"""

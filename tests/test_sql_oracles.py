@@ -16,7 +16,10 @@ CASES = [
     (cards.lowest_score_ranks, cards.LOWEST_SCORE_RANKS_SQL),
     (cards.merchant_join_kinds, cards.MERCHANT_JOIN_KINDS_SQL),
     (cards.similar_merchants, cards.SIMILAR_MERCHANTS_SQL),
+    (cards.card_value_segments, cards.CARD_VALUE_SEGMENTS_SQL),
     (follow_graph.follow_suggestions, follow_graph.FOLLOW_SUGGESTIONS_SQL),
+    (follow_graph.follow_clustering, follow_graph.FOLLOW_CLUSTERING_SQL),
+    (text_files.cell_history, text_files.CELL_HISTORY_SQL),
     (purchases.shop_hourly_sales, purchases.SHOP_HOURLY_SALES_SQL),
     (text_files.word_count, text_files.WORD_COUNT_SQL),
     (text_files.inverted_index, text_files.INVERTED_INDEX_SQL),
