@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.overlap import most_shared
 from tessera.operators.ranking import ordered_index, rank_per_group, top_n_per_group
 from tessera.operators.sparse import principal_axes, project_rows
 from tessera.sources.tables import read_table
@@ -268,23 +269,19 @@ UNION ALL SELECT 'inner3', COUNT(*) FROM target_merchants t JOIN scored_pairs s
 def similar_merchants(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` merchants whose customers overlap most with those of each merchant, by Jaccard similarity.
 
-    Cards that visit the same merchants are counted together first. A pair of merchants is formed once, in
-    the order of their codes, and counted before the shuffle; both directions come from the counted pair.
+    Merchants are numbered in the order of their codes, and the merchants of each card are a list of numbers.
     """
-    visits = read_table(spark, data_dir, "card_ratings").where(F.col("mchnt_cd").isNotNull()).select("card_no", "mchnt_cd").distinct()
-    sizes = visits.groupBy("mchnt_cd").agg(F.count(F.lit(1)).alias("size"))
-    baskets = (visits.groupBy("card_no").agg(F.array_sort(F.collect_set("mchnt_cd")).alias("codes"))
-               .groupBy("codes").agg(F.count(F.lit(1)).alias("cards")))
-    pairs = (baskets.select("codes", "cards", F.posexplode("codes").alias("at", "a"))
-             .select("a", "cards", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("b"))
-             .groupBy("a", "b").agg(F.sum("cards").alias("shared_cards")))
-    either = F.col("a_size") + F.col("b_size") - F.col("shared_cards")
-    known = (pairs.join(sizes.toDF("a", "a_size"), "a").join(sizes.toDF("b", "b_size"), "b")
-             .withColumn("similarity", F.col("shared_cards") / either))
-    one, other = F.struct(F.col("a").alias("mchnt_cd"), F.col("b").alias("similar_cd")), F.struct(F.col("b").alias("mchnt_cd"), F.col("a").alias("similar_cd"))
-    both = known.select(F.explode(F.array(one, other)).alias("pair"), "shared_cards", "similarity").select("pair.*", "shared_cards", "similarity")
-    ranked = top_n_per_group(both, ["mchnt_cd"], [F.col("similarity").desc(), F.col("similar_cd").asc()], n)
-    return ranked.select("mchnt_cd", "similar_cd", "rank", "shared_cards", "similarity")
+    visits = materialize(read_table(spark, data_dir, "card_ratings").where(F.col("mchnt_cd").isNotNull()).select("card_no", "mchnt_cd").distinct(),
+                         run_dir(spark, "visits"))
+    merchants = ordered_index(visits.groupBy("mchnt_cd").agg(F.count(F.lit(1)).alias("size")), [F.col("mchnt_cd").asc()], "id").withColumn("id", F.col("id").cast("int"))
+    held = materialize(visits.join(merchants, "mchnt_cd").select(F.col("card_no").alias("via"), "id", "size", F.lit(n).alias("keep")), run_dir(spark, "numbered-visits"))
+    similarity = lambda shared, size, other: shared / (size + other - shared)
+    found = most_shared(held, held.select("via", F.col("id").alias("item"), F.col("size").alias("item_size")), similarity)
+    scored = found.select("id", "item", F.col("shared").alias("shared_cards"), similarity(F.col("shared"), F.col("size"), F.col("item_size")).alias("similarity"))
+    ranked = top_n_per_group(scored, ["id"], [F.col("similarity").desc(), F.col("item").asc()], n)
+    return (ranked.join(merchants.select("id", "mchnt_cd"), "id")
+            .join(merchants.select(F.col("id").alias("item"), F.col("mchnt_cd").alias("similar_cd")), "item")
+            .select("mchnt_cd", "similar_cd", "rank", "shared_cards", "similarity"))
 
 
 SIMILAR_MERCHANTS_SQL = """
