@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import graph
+from tessera.operators.overlap import most_shared
 from tessera.operators.ranking import top_n_per_group
 from tessera.sources.tables import read_table
 from tessera.workspace import materialize, run_dir
@@ -225,11 +226,13 @@ def follow_suggestions(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
     Self-loops, repeated edges and weights don't matter; equal counts go by the lower id.
     """
-    e = _follows(spark, data_dir).select("src", "dst").where("src != dst").distinct()
-    second = e.select(F.col("src").alias("mid"), F.col("dst").alias("suggested_id"))
-    reached = (e.join(second, (F.col("dst") == F.col("mid")) & (F.col("src") != F.col("suggested_id")))
-               .groupBy(F.col("src").alias("member_id"), "suggested_id").agg(F.count(F.lit(1)).alias("n_via")))
-    new = reached.join(e.toDF("member_id", "suggested_id"), ["member_id", "suggested_id"], "left_anti")
+    e = materialize(_follows(spark, data_dir).select("src", "dst").where("src != dst").distinct(), run_dir(spark, "follow-pairs"))
+    follows = e.join(e.groupBy("src").agg(F.count(F.lit(1)).alias("size")), "src")
+    # Of the best n + size, no more than size are followed already.
+    askers = follows.select(F.col("dst").alias("via"), F.col("src").alias("id"), "size", (F.col("size") + n).alias("keep"))
+    reached = most_shared(askers, e.select(F.col("src").alias("via"), F.col("dst").alias("item"), F.lit(0).alias("item_size")), lambda shared, size, other: shared)
+    new = (reached.select(F.col("id").alias("member_id"), F.col("item").alias("suggested_id"), F.col("shared").alias("n_via"))
+           .join(e.toDF("member_id", "suggested_id"), ["member_id", "suggested_id"], "left_anti"))
     ranked = top_n_per_group(new, ["member_id"], [F.col("n_via").desc(), F.col("suggested_id").asc()], n)
     return ranked.select("member_id", "suggested_id", "rank", "n_via")
 

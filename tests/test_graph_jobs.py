@@ -133,3 +133,18 @@ def test_normalized_pagerank_sums_to_vertex_count(spark, tmp_dir):
     ids = graph.vertex_ids(spark.read.parquet(f"{tmp_dir}/members.parquet"), e, "member_id")
     ranks = graph.pagerank(ids, e, normalize=True).collect()
     assert abs(sum(r["rank"] for r in ranks) - 6) < 1e-9
+
+
+def test_suggestions_through_a_widely_followed_member(spark, tmp_dir, capfd):
+    """Followed members don't crowd out new ones, and no table of all two-step pairs is made."""
+    # Members 100-139 follow 1, who follows 2-31. Member 100 also follows 2-31, and 2 follows 50.
+    edges = [(i, 1) for i in range(100, 140)] + [(1, i) for i in range(2, 32)] + [(100, i) for i in range(2, 32)] + [(2, 50)]
+    spark.createDataFrame([(*e, 1) for e in edges], "src long, dst long, weight int").write.parquet(f"{tmp_dir}/follows.parquet")
+    found = G.follow_suggestions(spark, tmp_dir)
+    found.explain("extended")
+    assert "mid#" not in capfd.readouterr().out
+    got = collections.defaultdict(list)
+    for r in sorted(found.collect(), key=lambda r: r["rank"]):
+        got[r.member_id].append((r.suggested_id, r.n_via))
+    assert got.pop(1) == got.pop(100) == [(50, 1)]
+    assert got == {i: [(j, 1) for j in range(2, 12)] for i in range(101, 140)}
