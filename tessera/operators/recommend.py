@@ -27,17 +27,18 @@ def id_dictionary(df: DataFrame, col: str, id_col: str) -> DataFrame:
 
 def fit_als(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 10, max_iter: int = 5,
             reg: float = 0.01, implicit: bool = False, alpha: float = 1.0, seed: int = 42,
-            cold_start: str = "nan", blocks: int | None = None) -> ALSModel:
+            cold_start: str = "nan", blocks: int | None = None, item_blocks: int | None = None) -> ALSModel:
     """Explicit or implicit-feedback (confidence 1 + alpha * r) ALS on integer ids.
 
     The user and item factors are split into ``blocks`` blocks each, by default as many
     as the session's default parallelism (at least 10), so that the factorisation uses
-    the whole cluster rather than a fixed handful of tasks.
+    the whole cluster rather than a fixed handful of tasks. ``item_blocks`` sets another number
+    for the items; the random start of a fit depends on the blocks of the users alone.
     """
     n = blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=implicit, alpha=alpha, seed=seed,
               userCol=user, itemCol=item, ratingCol=rating, coldStartStrategy=cold_start,
-              numUserBlocks=n, numItemBlocks=n)
+              numUserBlocks=n, numItemBlocks=item_blocks or n)
     return als.fit(ratings)
 
 

@@ -20,6 +20,8 @@ SPLITS = ("train", "validation", "test")
 GRID_RANKS = (8, 12)
 GRID_REGS = (0.1, 10.0)
 GRID_ITERATIONS = (10, 20)
+# Ratings in one block of movies of a model of the grid, about.
+RATINGS_PER_BLOCK = 20_000_000
 
 
 def _ratings(spark, data_dir) -> DataFrame:
@@ -185,11 +187,15 @@ def grid_search(split: DataFrame, seed: int = 42, parallelism: int = 8):
     the tables of user and movie numbers that the model uses.
 
     The fits are independent Spark jobs, submitted from ``parallelism`` threads so that
-    the cluster runs several of them at once.
+    the cluster runs several of them at once. Every iteration sends the users' factors to each
+    block of movies that needs them, so a model has no more of these than a quarter of the
+    cluster can work on at once, unless its ratings need more.
     """
     data, users, items = _model_input(split)
     data = data.persist()
     try:
+        cores = split.sparkSession.sparkContext.defaultParallelism
+        item_blocks = max(4, -(-cores // min(4, max(1, parallelism))), -(-data.count() // RATINGS_PER_BLOCK))
         train = data.where(F.col("split") == "train")
         val = data.where(F.col("split") == "validation")
         test = data.where(F.col("split") == "test")
@@ -197,7 +203,7 @@ def grid_search(split: DataFrame, seed: int = 42, parallelism: int = 8):
 
         def fit_one(cfg):
             rank, reg, iters = cfg
-            model = fit_als(train, "user", "item", "rating", rank, iters, reg, False, 1.0, seed, cold_start="drop")
+            model = fit_als(train, "user", "item", "rating", rank, iters, reg, False, 1.0, seed, cold_start="drop", item_blocks=item_blocks)
             return model, rmse_of(model.transform(val)).first()["rmse"]
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -110,6 +110,20 @@ def test_movie_models(spark, sf001, tmp_dir):
     assert spark.read.json(f"{tmp_dir}/out/report").count() == 8
 
 
+def _blocks_of_fits(monkeypatch):
+    """The number of blocks of movies of each model fitted from now on."""
+    seen, fit = [], movies.fit_als
+    monkeypatch.setattr(movies, "fit_als", lambda *a, **k: seen.append(k.get("item_blocks")) or fit(*a, **k))
+    return seen
+
+
+def test_grid_models_share_the_cluster(spark, sf001, monkeypatch):
+    blocks = _blocks_of_fits(monkeypatch)
+    movies.als_grid_search(spark, sf001)
+    share = max(4, -(-spark.sparkContext.defaultParallelism // 4))
+    assert blocks == [share] * 8
+
+
 def test_valid_ratings_fail_when_none_remain(spark, tmp_dir):
     t = pa.table({"user_id": pa.array([1], pa.int64()), "movie_id": pa.array([2], pa.int64()),
                   "rating": pa.array([0.0]), "ts": pa.array([5], pa.int64())})
