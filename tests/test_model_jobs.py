@@ -124,6 +124,12 @@ def test_grid_models_share_the_cluster(spark, sf001, monkeypatch):
     assert blocks == [share] * 8
 
 
+def test_recommendations_come_from_models_that_share_the_cluster(spark, sf001, tmp_dir, monkeypatch):
+    blocks = _blocks_of_fits(monkeypatch)
+    assert movies.movie_recommendations(spark, sf001, output_dir=f"{tmp_dir}/out").count() == 10
+    assert blocks == [max(4, -(-spark.sparkContext.defaultParallelism // 4))] * 8
+
+
 def test_valid_ratings_fail_when_none_remain(spark, tmp_dir):
     t = pa.table({"user_id": pa.array([1], pa.int64()), "movie_id": pa.array([2], pa.int64()),
                   "rating": pa.array([0.0]), "ts": pa.array([5], pa.int64())})
