@@ -85,6 +85,29 @@ def test_near_duplicate_groups_match_brute_force(docs, empty, shingle, percent):
         assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    """Copies that are close to their original only: each meets it, and few pairs are left."""
+    words, r, copies = prose(11, 165).split(), random.Random(3), 120
+    texts = [" ".join(words)]
+    for i in range(copies):
+        edited = list(words)
+        for place in r.sample(range(5, 140), 3):
+            edited[place] = f"edit{i}x{place}"  # made up for the test
+        texts.append(" ".join(edited))
+    written, write = [], jaccard.materialize
+
+    def watch(df, path):
+        table = write(df, path)
+        if len(table.columns) == 2:  # pairs
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "materialize", watch)
+    found = jaccard.near_duplicates(spark.createDataFrame([row(i, t) for i, t in enumerate(texts)], SCHEMA), shingle=4, percent=85)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sum(written) < 8 * copies
+
+
 def test_documents_without_an_id_of_their_own(spark):
     edited = prose(1, 80).split()
     edited[40] = "changed"
